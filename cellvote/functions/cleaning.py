@@ -17,9 +17,14 @@ from ..spec import BENIGN, MALIGNANT
 PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+# White space stripped from both ends of a cell: space, tab, newline,
+# carriage return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def trim_ws(c: Column) -> Column:
     """Trim spaces, tabs and other white space at both ends (``trim`` leaves tabs)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def is_missing(c: Column) -> Column:
