@@ -223,3 +223,31 @@ def approx_distinct_codes_by_lab(spark: SparkSession, base_dir: str) -> DataFram
     return ids.join(labs, "file_id").groupBy("lab").agg(
         F.approx_count_distinct("id", rsd=0.01).alias("distinct_codes")
     )
+
+
+def merge_new_ids(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """Appends the batch's rows whose id is not yet in ``target``; existing rows never change.
+
+    ``batch`` must already hold one row per id. Merging the same batch twice
+    gives the same table, so a rerun is a no-op.
+    """
+    return target.unionByName(batch.join(target.select("id"), "id", "left_anti"))
+
+
+def append_new_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean sample table after upserting each day's received files, oldest day first.
+
+    A batch is the files received on one UTC date. Each batch is cleaned and
+    de-duplicated on its own; an id enters the table from the first batch
+    that holds a valid row for it. All batches are merged in one aggregation
+    (the earliest batch per id wins), which equals merging them one by one
+    with ``merge_new_ids`` in date order.
+    """
+    tagged = ingest_tagged(spark, base_dir).withColumn("batch_date", F.to_date("received_at"))
+    payload = [c for c in I.SAMPLE_COLUMNS if c != "id"]
+    per_batch = tagged.groupBy("batch_date", "id").agg(
+        F.min(F.struct("received_at", "file_id", "source_order", *payload)).alias("r")
+    )
+    merged = per_batch.groupBy("id").agg(F.min(F.struct("batch_date", "r")).alias("m"))
+    return merged.select("id", *[F.col(f"m.r.{c}").alias(c) for c in payload], F.col("m.r.file_id").alias("file_id"),
+                         F.col("m.batch_date").alias("batch_date"))

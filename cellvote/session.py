@@ -52,3 +52,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one job's output under the shared checkpoint folder."""
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/cellvote-output/{name}-{uuid.uuid4().hex[:12]}"
