@@ -205,7 +205,8 @@ def lab_quality_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     per_lab = files.groupBy("lab").agg(F.count(F.lit(1)).alias("files"))
     df = per_lab
     for other in (rejected, delivered, valid, kept):
-        df = df.join(other, df["lab"].eqNullSafe(other["lab"]), "left").drop(other["lab"])
+        other = other.withColumnRenamed("lab", "_lab")
+        df = df.join(other, F.col("lab").eqNullSafe(F.col("_lab")), "left").drop("_lab")
     lines = F.coalesce(F.col("lines"), F.lit(0)).cast("long")
     valid_n = F.coalesce(F.col("valid"), F.lit(0)).cast("long")
     return df.select(
