@@ -1,12 +1,23 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return, over views named after the tables."""
+"""Reference SQL (DuckDB dialect) stating what several jobs return, over views named after the tables.
+
+``<name>.sql`` states the job ``name``. Files whose name starts with ``_``
+hold shared common-table expressions; ``@<part>`` in a query is replaced by
+the text of ``_<part>.sql``.
+"""
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 HERE = Path(__file__).parent
 
 
+def _expand(text: str, parts: dict[str, str]) -> str:
+    return re.sub(r"@([a-z_]+)", lambda m: parts[m.group(1)], text)
+
+
 def reference_sql() -> dict[str, str]:
-    """Query name -> SQL text, one ``<name>.sql`` file per query."""
-    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
+    """Query name -> SQL text."""
+    parts = {p.stem[1:]: p.read_text().strip() for p in HERE.glob("_*.sql")}
+    return {p.stem: _expand(p.read_text(), parts) for p in sorted(HERE.glob("*.sql")) if not p.stem.startswith("_")}
