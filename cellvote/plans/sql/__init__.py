@@ -14,7 +14,11 @@ HERE = Path(__file__).parent
 
 
 def _expand(text: str, parts: dict[str, str]) -> str:
-    return re.sub(r"@([a-z_]+)", lambda m: parts[m.group(1)], text)
+    while True:
+        expanded = re.sub(r"@([a-z_]+)", lambda m: parts[m.group(1)], text)
+        if expanded == text:
+            return text
+        text = expanded
 
 
 def reference_sql() -> dict[str, str]:
