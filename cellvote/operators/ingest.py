@@ -267,16 +267,6 @@ def cell_statuses(parsed: DataFrame) -> DataFrame:
     return parsed.where(~_is_blank()).select(F.explode(status).alias("s")).select("s.canonical", "s.kind")
 
 
-def _record_lookup(fields: Column, key: Column) -> Column:
-    """Value of the first entry whose key, with - turned into _, equals ``key``."""
-    hits = F.filter(F.map_entries(fields), lambda e: F.replace(e["key"], F.lit("-"), F.lit("_")) == key)
-    return F.when(F.size(hits) > 0, F.element_at(hits, 1)["value"])
-
-
-def _record_has(fields: Column, key: Column) -> Column:
-    return F.exists(F.map_keys(fields), lambda k: F.replace(k, F.lit("-"), F.lit("_")) == key)
-
-
 def records_to_samples(records: DataFrame, files: DataFrame) -> DataFrame:
     """Typed samples from key-value records of json deliveries; invalid records vanish.
 
@@ -285,43 +275,40 @@ def records_to_samples(records: DataFrame, files: DataFrame) -> DataFrame:
     sample_id, as plain decimal text truncated toward zero. Class: the first
     present class key whose value is benign, malignant, 2 or 4. Feature: the
     canonical key, plain decimal text truncated toward zero, kept if 1..10.
+
+    The keys of a record are normalised once into an array beside its values;
+    every lookup is then a built-in ``array_position`` (the first entry with
+    that key), so no per-key lambda runs over the map.
     """
     json_files = with_format(files).where(F.col("format") == "records").select("file_id", "aliases", "received_at")
-    df = records.join(json_files, "file_id")
-    fields = F.col("fields")
+    df = records.join(json_files, "file_id").select(
+        "record_id", "file_id", "received_at", "aliases",
+        F.transform(F.map_keys("fields"), lambda k: F.replace(k, F.lit("-"), F.lit("_"))).alias("_keys"),
+        F.map_values("fields").alias("_values"),
+    )
 
     def alias_key(canonical: str) -> Column:
         return F.replace(F.col("aliases")[F.lit(canonical)], F.lit("-"), F.lit("_"))
 
+    def index_of(key: Column) -> Column:
+        """1-based index of the first entry named ``key``; null when absent."""
+        pos = F.array_position(F.col("_keys"), key)
+        return F.when(pos > 0, pos)
+
     def first_present(keys: list[Column]) -> Column:
-        expr = None
-        for key in keys:
-            cond = F.coalesce(_record_has(fields, key), F.lit(False))
-            val = _record_lookup(fields, key)
-            expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-        return expr
-
-    def present_flag(keys: list[Column]) -> Column:
-        flag = F.lit(False)
-        for key in keys:
-            flag = flag | F.coalesce(_record_has(fields, key), F.lit(False))
-        return flag
-
-    id_keys = [alias_key("id"), *[F.lit(k) for k in RECORD_ID_KEYS]]
-    id_text = first_present(id_keys)
-    id_exact = F.when(C.trim_ws(id_text).rlike(C.PLAIN_DECIMAL), C.trim_ws(id_text).try_cast("decimal(38,10)"))
-    sample_id = F.when(present_flag(id_keys), id_exact.try_cast("long"))
+        return F.coalesce(*[index_of(k) for k in keys])
+
+    def value_at(index: Column) -> Column:
+        return F.element_at(F.col("_values"), index.cast("int"))
+
+    id_index = first_present([alias_key("id"), *[F.lit(k) for k in RECORD_ID_KEYS]])
+    id_text = C.trim_ws(value_at(id_index))
+    sample_id = F.when(id_text.rlike(C.PLAIN_DECIMAL), id_text.try_cast("decimal(38,10)")).try_cast("long")
 
     class_keys = [alias_key("class"), *[F.lit(k) for k in RECORD_CLASS_KEYS]]
-    label = None
-    for key in class_keys:
-        val = F.when(F.coalesce(_record_has(fields, key), F.lit(False)), C.record_label_value(_record_lookup(fields, key)))
-        label = val if label is None else F.coalesce(label, val)
-
-    features = []
-    for f in FEATURES:
-        text = first_present([alias_key(f), F.lit(f)])
-        features.append(C.record_feature_value(text).alias(f))
+    label = F.coalesce(*[C.record_label_value(value_at(index_of(k))) for k in class_keys])
+
+    features = [C.record_feature_value(value_at(first_present([alias_key(f), F.lit(f)]))).alias(f) for f in FEATURES]
 
     typed = df.select("record_id", "file_id", "received_at", sample_id.alias("id"), *features, label.alias("label"))
     return typed.na.drop("any", subset=SAMPLE_COLUMNS)

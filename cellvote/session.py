@@ -12,16 +12,28 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Session settings the jobs are tuned for. Constraint propagation is off
+# because the ingest plans project many aliased cleaning expressions, and
+# Spark's constraint inference grows combinatorially with them once a join
+# follows (planning took minutes on the full ingest); it only adds inferred
+# IsNotNull filters, which the jobs already state where they matter.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+}
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cellvote") -> SparkSession:
     """A local session configured the way the jobs expect: UTC, AQE, no UI."""
+    builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
     spark = (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName(app)
+        builder
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "16g")
         .getOrCreate()
