@@ -37,10 +37,32 @@ TIE_DECIMALS = 9
 DEFAULT_BLOCK_ROWS = 2048
 
 
-def _blocks(df: DataFrame, group: Sequence[str], block_rows: int) -> int:
-    counts = df.groupBy(*group).count() if group else df.select(F.count(F.lit(1)).alias("count"))
-    biggest = counts.agg(F.max("count")).first()[0] or 0
-    return max(1, math.ceil(biggest / block_rows))
+def _block_counts(df: DataFrame, group: Sequence[str], block_rows: int, name: str) -> DataFrame:
+    """Per group: the number of blocks of about ``block_rows`` rows its side is hashed into."""
+    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.select(*group, F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int").alias(name))
+
+
+def _nearest(dkey: np.ndarray, take: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of each row's ``take`` smallest finite keys, lower column first on ties.
+
+    Selects the k-th smallest key per row with a partial partition, keeps the
+    keys up to it (all ties included), and sorts only those candidates.
+    """
+    n_rows, n_cols = dkey.shape
+    if take < n_cols:
+        kth = np.partition(dkey, take - 1, axis=1)[:, take - 1]
+        mask = (dkey <= kth[:, None]) & np.isfinite(dkey)
+    else:
+        mask = np.isfinite(dkey)
+    rows, cols = np.nonzero(mask)
+    order = np.lexsort((cols, dkey[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    starts = np.r_[0, np.flatnonzero(np.diff(rows)) + 1] if len(rows) else np.zeros(0, dtype=np.int64)
+    sizes = np.diff(np.r_[starts, len(rows)])
+    rank = np.arange(len(rows)) - np.repeat(starts, sizes)
+    keep = rank < take
+    return rows[keep], cols[keep]
 
 
 def _kernel(k: int, exclude_self: bool, has_inv: bool, group: Sequence[str]):
@@ -63,12 +85,7 @@ def _kernel(k: int, exclude_self: bool, has_inv: bool, group: Sequence[str]):
         rid = train["train_id"].to_numpy()
         if exclude_self:
             dkey = np.where(tid[:, None] == rid[None, :], np.inf, dkey)
-        take = min(k, b.shape[0])
-        order = np.argsort(dkey, axis=1, kind="stable")[:, :take]
-        rows = np.repeat(np.arange(a.shape[0]), take)
-        picks = order.reshape(-1)
-        keep = np.isfinite(dkey[rows, picks])
-        rows, picks = rows[keep], picks[keep]
+        rows, picks = _nearest(dkey, min(k, b.shape[0]))
         out = {g: np.repeat(test[g].to_numpy()[:1], len(rows)) for g in group}
         out.update(
             test_id=tid[rows],
@@ -83,6 +100,14 @@ def _kernel(k: int, exclude_self: bool, has_inv: bool, group: Sequence[str]):
     return run
 
 
+def train_cols_out(group: Sequence[str]) -> list[str]:
+    return [*group, "train_id", "label", "features", "weight"]
+
+
+def test_cols_out(group: Sequence[str], has_inv: bool) -> list[str]:
+    return [*group, "test_id", "features"] + (["inv_range"] if has_inv else [])
+
+
 def knn_join(
     train: DataFrame,
     test: DataFrame,
@@ -106,23 +131,29 @@ def knn_join(
     if "weight" not in train.columns:
         train = train.withColumn("weight", F.lit(1).cast("long"))
     has_inv = "inv_range" in test.columns
-    n_test_blocks = _blocks(test, group, block_rows)
-    n_train_blocks = _blocks(train, group, block_rows)
+    # Block counts per group are aggregates with one row per group, joined
+    # back inside the plan (no driver round trip); groups missing a side
+    # drop out here, as they have no pairs.
+    on = group or ["_all"]
+    te0 = test.withColumn("_all", F.lit(0)) if not group else test
+    tr0 = train.withColumn("_all", F.lit(0)) if not group else train
+    sizes = _block_counts(te0, on, block_rows, "_ntb").join(_block_counts(tr0, on, block_rows, "_nrb"), on)
     # Fresh aliases give each side its own attributes, so both may come from one DataFrame.
     train_cols = [*[F.col(g).alias(g) for g in group], F.col("train_id").alias("train_id"),
                   F.col("label").cast("int").alias("label"), F.col("features").alias("features"),
                   F.col("weight").cast("long").alias("weight")]
     test_cols = [*[F.col(g).alias(g) for g in group], F.col("test_id").alias("test_id"),
                  F.col("features").alias("features")] + ([F.col("inv_range").alias("inv_range")] if has_inv else [])
-    tr = train.select(*train_cols).select(
-        "*",
-        F.pmod(F.xxhash64("train_id"), F.lit(n_train_blocks)).alias("_rb"),
-        F.explode(F.sequence(F.lit(0), F.lit(n_test_blocks - 1))).alias("_tb"),
+    extra = [] if group else [F.lit(0).alias("_all")]
+    tr = tr0.select(*train_cols, *extra).join(sizes, on).select(
+        *train_cols_out(group),
+        F.pmod(F.xxhash64("train_id"), F.col("_nrb")).alias("_rb"),
+        F.explode(F.sequence(F.lit(0), F.col("_ntb") - 1)).alias("_tb"),
     )
-    te = test.select(*test_cols).select(
-        "*",
-        F.pmod(F.xxhash64("test_id"), F.lit(n_test_blocks)).alias("_tb"),
-        F.explode(F.sequence(F.lit(0), F.lit(n_train_blocks - 1))).alias("_rb"),
+    te = te0.select(*test_cols, *extra).join(sizes, on).select(
+        *test_cols_out(group, has_inv),
+        F.pmod(F.xxhash64("test_id"), F.col("_ntb")).alias("_tb"),
+        F.explode(F.sequence(F.lit(0), F.col("_nrb") - 1)).alias("_rb"),
     )
     schema_fields = [test.schema[g] for g in group] + [
         T.StructField("test_id", test.schema["test_id"].dataType),
