@@ -65,11 +65,29 @@ def _nearest(dkey: np.ndarray, take: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[keep], cols[keep]
 
 
+KERNEL_LISTS = ["neighbor_id", "neighbor_label", "weight", "d2", "dkey"]
+
+
+def _object_column(parts: list[np.ndarray]) -> np.ndarray:
+    """A 1-D object array holding one array per row (pandas would stack equal-length arrays into 2-D)."""
+    col = np.empty(len(parts), dtype=object)
+    for i, part in enumerate(parts):
+        col[i] = part
+    return col
+
+
 def _kernel(k: int, exclude_self: bool, has_inv: bool, group: Sequence[str]):
+    """Block-pair task: each test row's local k best as parallel lists, one output row per test row.
+
+    Emitting lists keeps the output at most one row per test row whatever k
+    is, so an Arrow batch never holds more rows than the block.
+    """
+
     def run(key, test: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
-        cols = [*group, "test_id", "neighbor_id", "neighbor_label", "weight", "d2", "dkey"]
+        cols = [*group, "test_id", *KERNEL_LISTS]
+        empty = pd.DataFrame({c: pd.Series([], dtype=object) for c in cols})
         if test.empty or train.empty:
-            return pd.DataFrame({c: [] for c in cols})
+            return empty
         train = train.sort_values("train_id", kind="stable")
         a = np.stack(test["features"].to_numpy()).astype(np.float64)
         b = np.stack(train["features"].to_numpy()).astype(np.float64)
@@ -86,15 +104,21 @@ def _kernel(k: int, exclude_self: bool, has_inv: bool, group: Sequence[str]):
         if exclude_self:
             dkey = np.where(tid[:, None] == rid[None, :], np.inf, dkey)
         rows, picks = _nearest(dkey, min(k, b.shape[0]))
-        out = {g: np.repeat(test[g].to_numpy()[:1], len(rows)) for g in group}
-        out.update(
-            test_id=tid[rows],
-            neighbor_id=rid[picks],
-            neighbor_label=train["label"].to_numpy()[picks],
-            weight=train["weight"].to_numpy()[picks],
-            d2=d2[rows, picks],
-            dkey=dkey[rows, picks],
-        )
+        if len(rows) == 0:
+            return empty
+        cuts = np.flatnonzero(np.diff(rows)) + 1
+        owners = rows[np.r_[0, cuts]]
+        values = {
+            "neighbor_id": rid[picks],
+            "neighbor_label": train["label"].to_numpy()[picks],
+            "weight": train["weight"].to_numpy()[picks],
+            "d2": d2[rows, picks],
+            "dkey": dkey[rows, picks],
+        }
+        out = {g: np.repeat(test[g].to_numpy()[:1], len(owners)) for g in group}
+        out["test_id"] = tid[owners]
+        for name, flat in values.items():
+            out[name] = _object_column(np.split(flat, cuts))
         return pd.DataFrame(out, columns=cols)
 
     return run
@@ -157,16 +181,17 @@ def knn_join(
     )
     schema_fields = [test.schema[g] for g in group] + [
         T.StructField("test_id", test.schema["test_id"].dataType),
-        T.StructField("neighbor_id", train.schema["train_id"].dataType),
-        T.StructField("neighbor_label", T.IntegerType()),
-        T.StructField("weight", T.LongType()),
-        T.StructField("d2", T.DoubleType()),
-        T.StructField("dkey", T.DoubleType()),
+        T.StructField("neighbor_id", T.ArrayType(train.schema["train_id"].dataType)),
+        T.StructField("neighbor_label", T.ArrayType(T.IntegerType())),
+        T.StructField("weight", T.ArrayType(T.LongType())),
+        T.StructField("d2", T.ArrayType(T.DoubleType())),
+        T.StructField("dkey", T.ArrayType(T.DoubleType())),
     ]
     keys = [*group, "_tb", "_rb"]
-    local = te.groupBy(*keys).cogroup(tr.groupBy(*keys)).applyInPandas(
+    lists = te.groupBy(*keys).cogroup(tr.groupBy(*keys)).applyInPandas(
         _kernel(k, exclude_self, has_inv, group), T.StructType(schema_fields)
     )
+    local = lists.select(*group, "test_id", F.inline(F.arrays_zip(*KERNEL_LISTS)))
     order = Window.partitionBy(*group, "test_id").orderBy("dkey", "neighbor_id")
     ranked = local.select(
         "*",
