@@ -188,6 +188,12 @@ def knn_join(
         T.StructField("dkey", T.ArrayType(T.DoubleType())),
     ]
     keys = [*group, "_tb", "_rb"]
+    # The block pairs are few, small in bytes and heavy in arithmetic, so
+    # byte-based coalescing would pack them into a handful of tasks. An
+    # explicit partition count is left as it is by AQE, and the cogroup
+    # reuses this partitioning without another shuffle.
+    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    te, tr = te.repartition(parts, *keys), tr.repartition(parts, *keys)
     lists = te.groupBy(*keys).cogroup(tr.groupBy(*keys)).applyInPandas(
         _kernel(k, exclude_self, has_inv, group), T.StructType(schema_fields)
     )
