@@ -163,7 +163,7 @@ def knn_join(
     tr0 = train.withColumn("_all", F.lit(0)) if not group else train
     sizes = _block_counts(te0, on, block_rows, "_ntb").join(_block_counts(tr0, on, block_rows, "_nrb"), on)
     # Fresh aliases give each side its own attributes, so both may come from one DataFrame.
-    train_cols = [*[F.col(g).alias(g) for g in group], F.col("train_id").alias("train_id"),
+    train_cols = [*[F.col(g).cast(test.schema[g].dataType).alias(g) for g in group], F.col("train_id").alias("train_id"),
                   F.col("label").cast("int").alias("label"), F.col("features").alias("features"),
                   F.col("weight").cast("long").alias("weight")]
     test_cols = [*[F.col(g).alias(g) for g in group], F.col("test_id").alias("test_id"),
@@ -171,12 +171,12 @@ def knn_join(
     extra = [] if group else [F.lit(0).alias("_all")]
     tr = tr0.select(*train_cols, *extra).join(sizes, on).select(
         *train_cols_out(group),
-        F.pmod(F.xxhash64("train_id"), F.col("_nrb")).alias("_rb"),
+        F.pmod(F.xxhash64("train_id"), F.col("_nrb")).cast("int").alias("_rb"),
         F.explode(F.sequence(F.lit(0), F.col("_ntb") - 1)).alias("_tb"),
     )
     te = te0.select(*test_cols, *extra).join(sizes, on).select(
         *test_cols_out(group, has_inv),
-        F.pmod(F.xxhash64("test_id"), F.col("_ntb")).alias("_tb"),
+        F.pmod(F.xxhash64("test_id"), F.col("_ntb")).cast("int").alias("_tb"),
         F.explode(F.sequence(F.lit(0), F.col("_nrb") - 1)).alias("_rb"),
     )
     schema_fields = [test.schema[g] for g in group] + [
@@ -187,6 +187,8 @@ def knn_join(
         T.StructField("d2", T.ArrayType(T.DoubleType())),
         T.StructField("dkey", T.ArrayType(T.DoubleType())),
     ]
+    # Block ids are int on both sides: both sides are hash-partitioned on
+    # them, and an int and a long of equal value hash differently.
     keys = [*group, "_tb", "_rb"]
     # The block pairs are few, small in bytes and heavy in arithmetic, so
     # byte-based coalescing would pack them into a handful of tasks. An

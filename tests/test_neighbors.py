@@ -95,3 +95,17 @@ def test_class_probabilities_include_zero_classes(spark):
     ids = spark.createDataFrame([(10,)], "test_id long")
     got = {r["class"]: r["probability"] for r in N.class_probabilities(nn, train, ids, 3).collect()}
     assert got == {2: pytest.approx(2 / 3), 4: pytest.approx(1 / 3), 6: 0.0}
+
+
+def test_grouped_join_with_differently_typed_group_columns(spark, points):
+    train, test = points
+    tr, te = frames(spark, train, test)
+    tr2 = tr.crossJoin(spark.range(1, 4).selectExpr("CAST(id AS INT) AS fold"))
+    te2 = te.crossJoin(spark.range(1, 4).selectExpr("id AS fold"))
+    got = N.knn_join(tr2, te2, 5, group=["fold"], block_rows=4).collect()
+    expected = brute_force(train, test, 5)
+    for fold in (1, 2, 3):
+        by_test = {}
+        for r in sorted((r for r in got if r["fold"] == fold), key=lambda r: (r["test_id"], r["rank"])):
+            by_test.setdefault(r["test_id"], []).append((r["neighbor_id"], r["neighbor_label"], r["votes"]))
+        assert by_test == expected
