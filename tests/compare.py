@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["source_files", "intake_rows", "loose_records", "curated_samples", "eval_runs", "scored_cases",
@@ -38,11 +39,16 @@ def _norm(v):
     return v
 
 
+def _cell(x):
+    if isinstance(x, np.ndarray):
+        x = x.tolist()
+    if isinstance(x, (list, tuple)):
+        return _norm(x)
+    return _norm(None if pd.isna(x) else x)
+
+
 def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[columns].itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and pd.isna(x)) else x) if not
-                         isinstance(x, (list, tuple)) else _norm(x) for x in rec))
+    out = [tuple(_cell(x) for x in rec) for rec in df[columns].itertuples(index=False)]
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
@@ -56,5 +62,9 @@ def assert_same(spark_df, expected: pd.DataFrame, key: list[str] | None = None)
         for i, (u, v) in enumerate(zip(x, y)):
             if isinstance(u, float) and isinstance(v, (float, int)):
                 assert abs(u - v) <= 1e-9 * max(1.0, abs(v)), (columns[i], x, y)
+            elif isinstance(u, tuple) and isinstance(v, tuple):
+                assert len(u) == len(v) and all(
+                    (a is None and b is None) or abs(a - b) <= 1e-9 * max(1.0, abs(b)) for a, b in zip(u, v)
+                ), (columns[i], x, y)
             else:
                 assert u == v, (columns[i], x, y)

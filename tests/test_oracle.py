@@ -12,10 +12,11 @@ import pytest
 
 from cellvote.plans import evaluation, intake, samples, scoring
 from cellvote.plans.sql import reference_sql
+from cellvote.streaming import jobs
 
 from .compare import assert_same, duckdb_frame
 
-MODULES = (scoring, samples, intake, evaluation)
+MODULES = (scoring, samples, intake, evaluation, jobs)
 
 
 def job(name: str):
