@@ -13,7 +13,7 @@ decides. Anchors and candidates are cut from whole texts in linear time.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -107,13 +107,20 @@ def _clear_of(spans: list[tuple[int, int]], busy: list[tuple[int, int]]) -> set[
     return {s for s, e in spans if not (i := bisect_left(starts, e)) or reach[i - 1] <= s}
 
 
+def _outside(spans: list[tuple[int, int]], cover: list[tuple[int, int]]) -> set[int]:
+    """Starts of the spans that lie within none in ``cover``."""
+    cover = sorted(cover)
+    starts, reach = [s for s, _ in cover], list(accumulate((e for _, e in cover), max))
+    return {s for s, e in spans if not (i := bisect_right(starts, s)) or reach[i - 1] < e}
+
+
 def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[Candidate]:
-    """Candidates of ``text`` that touch none of the spans in ``taken``."""
+    """Candidates of ``text`` that are no part of a span in ``taken``."""
     assigned = {m.start(3): (m.end(3), m[1].lower(), m[2]) for m in _ASSIGNED.finditer(text)} if _may_assign(text) else {}
     runs = [m.span() for m in _RUN.finditer(text) if _HAS_DIGIT.search(m[0])] if _HAS_DIGIT.search(text) else []
     alone = _clear_of(runs, [(s, x[0]) for s, x in assigned.items()])
     spans = assigned | {s: (e, "", "") for s, e in runs if s in alone}
-    clear = _clear_of([(s, x[0]) for s, x in spans.items()], [(s, e) for _, s, e in taken])
+    clear = _outside([(s, x[0]) for s, x in spans.items()], [(s, e) for _, s, e in taken])
     out = []
     for start in sorted(clear):
         end, name, sign = spans[start]
