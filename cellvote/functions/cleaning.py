@@ -36,6 +36,15 @@ def plain_number(text: Column) -> Column:
     return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
 
 
+def truncated(text: Column) -> Column:
+    """The plain decimal number ``text`` cut toward zero, as a bigint; null if it is none or doesn't fit.
+
+    Fraction digits that a decimal can't hold are cut off first, as a cast would round them.
+    """
+    held = F.regexp_replace(text, r"^([^.eE]*[.][0-9]{18})[0-9]+$", "$1")
+    return F.when(text.rlike(PLAIN_DECIMAL), held.try_cast("decimal(38,18)")).try_cast("long")
+
+
 def feature_value(c: Column, low: int = 1, high: int = 10) -> Column:
     """A delivered feature cell: trimmed, decimal comma to dot, rounded half to even, in range."""
     text = F.regexp_replace(trim_ws(c), ",", ".")
@@ -57,9 +66,7 @@ def feature_status(c: Column, low: int = 1, high: int = 10) -> Column:
 
 def id_value(c: Column) -> Column:
     """A delivered id cell: a plain decimal number truncated toward zero that fits 64 bits."""
-    text = trim_ws(c)
-    exact = F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("decimal(38,10)"))
-    return exact.try_cast("long")
+    return truncated(trim_ws(c))
 
 
 def id_status(c: Column) -> Column:
@@ -97,10 +104,8 @@ def label_status(c: Column) -> Column:
 
 def record_feature_value(c: Column, low: int = 1, high: int = 10) -> Column:
     """A key-value record feature: plain decimal text truncated toward zero, in range."""
-    text = trim_ws(c)
-    exact = F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("decimal(38,10)"))
-    truncated = exact.try_cast("long")
-    return F.when(truncated.between(low, high), truncated.cast("int"))
+    whole = truncated(trim_ws(c))
+    return F.when(whole.between(low, high), whole.cast("int"))
 
 
 def record_label_value(c: Column) -> Column:

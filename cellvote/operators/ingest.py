@@ -196,7 +196,7 @@ def parse_cells(resolved: DataFrame, keep: list[str]) -> DataFrame:
     flags = [F.col(f"{p}_{c}") for p in ("miss", "plain") for c in CANONICAL_COLUMNS]
     stage3 = stage2.select(
         *keep, *[F.col(raw(c)) for c in CANONICAL_COLUMNS], F.col("t_class"), *flags,
-        F.when(F.col("plain_id"), F.col("t_id").try_cast("decimal(38,10)")).try_cast("long").alias("val_id"),
+        C.truncated(F.col("t_id")).alias("val_id"),
         F.when(F.col("plain_class"), F.col("t_class").try_cast("double")).alias("num_class"),
         *[F.bround(F.when(F.col(f"plain_{f}"), F.col(f"t_{f}").try_cast("double")), 0).alias(f"rnd_{f}") for f in feats],
     )
@@ -303,7 +303,7 @@ def records_to_samples(records: DataFrame, files: DataFrame) -> DataFrame:
 
     id_index = first_present([alias_key("id"), *[F.lit(k) for k in RECORD_ID_KEYS]])
     id_text = C.trim_ws(value_at(id_index))
-    sample_id = F.when(id_text.rlike(C.PLAIN_DECIMAL), id_text.try_cast("decimal(38,10)")).try_cast("long")
+    sample_id = C.truncated(id_text)
 
     class_keys = [alias_key("class"), *[F.lit(k) for k in RECORD_CLASS_KEYS]]
     label = F.coalesce(*[C.record_label_value(value_at(index_of(k))) for k in class_keys])

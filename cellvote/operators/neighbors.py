@@ -12,9 +12,8 @@ and shuffle stay bounded at any size:
 
 Each test row is shipped R times and each training row T times, so the
 shuffle is O(n * n / block_rows) rows rather than O(n * n) pairs, and no task
-holds more than two blocks. Ties: squared distances are compared after
-rounding to 9 decimal places, so values equal up to floating-point noise
-count as equal, and then the lower training id wins. Training rows may carry
+holds more than two blocks. Ties: squared distances are compared to a relative
+1e-12, so values equal up to floating-point noise count as equal, and then the lower training id wins. Training rows may carry
 a weight (bootstrap draws): a row of weight w counts as w neighbours.
 """
 
@@ -32,8 +31,8 @@ from pyspark.sql import types as T
 from ..functions.hashing import seeded_hash
 from ..spec import MALIGNANT
 
-# Decimal places kept when comparing squared distances.
-TIE_DECIMALS = 9
+# Significant bits kept when comparing squared distances: a relative 1e-12.
+TIE_BITS = 40
 DEFAULT_BLOCK_ROWS = 2048
 
 
@@ -43,6 +42,12 @@ def _block_counts(df: DataFrame, group: Sequence[str], block_rows: int, name: st
     return counts.select(*group, F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int").alias(name))
 
 
+def _tie_key(d2: np.ndarray) -> np.ndarray:
+    """Squared distances without floating-point noise, on any scale of the features."""
+    fraction, exponent = np.frexp(d2)
+    return np.ldexp(np.round(np.ldexp(fraction, TIE_BITS)), exponent - TIE_BITS)
+
+
 def _nearest(dkey: np.ndarray, take: int) -> tuple[np.ndarray, np.ndarray]:
     """(row, column) of each row's ``take`` smallest finite keys, lower column first on ties.
 
@@ -98,7 +103,7 @@ def _kernel(k: int, exclude_self: bool, has_inv: bool, group: Sequence[str]):
             if inv is not None:
                 diff = diff * inv[:, j][:, None]
             d2 += diff * diff
-        dkey = np.round(d2, TIE_DECIMALS)
+        dkey = _tie_key(d2)
         tid = test["test_id"].to_numpy()
         rid = train["train_id"].to_numpy()
         if exclude_self:
@@ -162,6 +167,8 @@ def knn_join(
     te0 = test.withColumn("_all", F.lit(0)) if not group else test
     tr0 = train.withColumn("_all", F.lit(0)) if not group else train
     sizes = _block_counts(te0, on, block_rows, "_ntb").join(_block_counts(tr0, on, block_rows, "_nrb"), on)
+    if not group:
+        sizes = F.broadcast(sizes)  # one row; its constant key would otherwise make a cartesian product
     # Fresh aliases give each side its own attributes, so both may come from one DataFrame.
     train_cols = [*[F.col(g).cast(test.schema[g].dataType).alias(g) for g in group], F.col("train_id").alias("train_id"),
                   F.col("label").cast("int").alias("label"), F.col("features").alias("features"),

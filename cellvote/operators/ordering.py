@@ -40,7 +40,9 @@ def positions(
     starts = tagged.groupBy("_part", *group).agg(F.min("_mid").alias("_start"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = starts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    out = tagged.join(starts.drop("_n"), ["_part", *group])
+    starts = starts.drop("_n")
+    # Ungrouped, there is one row per partition: broadcasting it spares the rows a second shuffle.
+    out = tagged.join(starts if group else F.broadcast(starts), ["_part", *group])
     return out.withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_start")).cast("long")).drop(
         "_part", "_mid", "_start", "_offset"
     )

@@ -320,7 +320,7 @@ def _truncate_to_k(nn: DataFrame, k) -> DataFrame:
     before = F.col("_cum") - F.col("weight")
     from pyspark.sql import Window
 
-    w = Window.partitionBy(*[c for c in nn.columns if c in ("fold", "k", "chosen_k")], "test_id").orderBy("rank")
+    w = Window.partitionBy(*[c for c in nn.columns if c in ("run_id", "fold", "k", "chosen_k")], "test_id").orderBy("rank")
     nn = nn.withColumn("_cum", F.sum("weight").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return nn.where(before < k).withColumn("votes", F.least(F.col("weight"), k - before))
 

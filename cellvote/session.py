@@ -2,7 +2,8 @@
 
 Jobs take the session they are given. ``checkpoint_dir`` reads the shared
 folder that the cluster names in ``spark.checkpoint.dir``; only when that is
-unset (a laptop, a test) does it fall back to a fresh folder of its own.
+unset on a local master (a laptop, a test) does it fall back to a fresh folder
+of its own; a cluster without a shared folder is an error.
 """
 
 from __future__ import annotations
@@ -50,6 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="cellvote-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -1,7 +1,6 @@
 """Streaming jobs over the stored tables.
 
-Each stream reads a table folder with the file source (``pathGlobFilter``
-picks the table), keeps its progress in a checkpoint folder under the shared
+Each stream reads one table, a file or a folder of part files, keeps its progress in a checkpoint folder under the shared
 checkpoint directory, and is run with ``availableNow`` so one call processes
 everything that has landed and stops. Restarting with the same checkpoint
 resumes where the last run stopped. Results are written by ``foreachBatch``
@@ -22,10 +21,11 @@ from ..sources.tables import table
 
 def _stream(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     schema = table(spark, base_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(base_dir)
+    # As a glob, the path may name one file or a folder of part files.
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def _run(query_builder, checkpoint: str) -> None:
