@@ -157,13 +157,16 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def resolved_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Lines of loadable files with their eleven canonical cells as ``raw_<canonical>`` text."""
+    """Lines of loadable files with their eleven canonical cells as ``raw_<canonical>`` text.
+
+    A line's cells are in an array ``cells`` of any length, or else in the columns CELLS.
+    """
     pos = loadable_line_files(files).select("file_id", "received_at", *[f"pos_{c}" for c in CANONICAL_COLUMNS])
-    cells = F.array(*CELLS)
+    cells = F.col("cells") if "cells" in lines.columns else F.array(*CELLS)
     joined = distinct_lines(lines).join(pos, "file_id")
     return joined.select(
         "file_id", "line_no", "received_at",
-        *[F.element_at(cells, F.col(f"pos_{c}") + 1).alias(raw(c)) for c in CANONICAL_COLUMNS],
+        *[F.get(cells, F.col(f"pos_{c}")).alias(raw(c)) for c in CANONICAL_COLUMNS],
     )
 
 
