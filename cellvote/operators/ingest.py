@@ -156,23 +156,25 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file_id", "line_no"])
 
 
-def resolved_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+def resolved_lines(files: DataFrame, lines: DataFrame, copies: bool = False) -> DataFrame:
     """Lines of loadable files with their eleven canonical cells as ``raw_<canonical>`` text.
 
-    A line's cells are in an array ``cells`` of any length, or else in the columns CELLS.
+    ``copies`` keeps repeated copies of a line, which spares a shuffle of all cells
+    where only the first line per id counts. A line's cells are in an array
+    ``cells`` of any length, or else in the columns CELLS.
     """
     pos = loadable_line_files(files).select("file_id", "received_at", *[f"pos_{c}" for c in CANONICAL_COLUMNS])
     cells = F.col("cells") if "cells" in lines.columns else F.array(*CELLS)
-    joined = distinct_lines(lines).join(pos, "file_id")
+    joined = (lines if copies else distinct_lines(lines)).join(pos, "file_id")
     return joined.select(
         "file_id", "line_no", "received_at",
         *[F.get(cells, F.col(f"pos_{c}")).alias(raw(c)) for c in CANONICAL_COLUMNS],
     )
 
 
-def parsed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+def parsed_lines(files: DataFrame, lines: DataFrame, copies: bool = False) -> DataFrame:
     """Resolved lines of loadable files with every cell parsed (see ``parse_cells``)."""
-    return parse_cells(resolved_lines(files, lines), ["file_id", "line_no", "received_at"])
+    return parse_cells(resolved_lines(files, lines, copies), ["file_id", "line_no", "received_at"])
 
 
 def parse_cells(resolved: DataFrame, keep: list[str]) -> DataFrame:

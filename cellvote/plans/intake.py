@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
+from ..functions.dates import utc_date
 from ..operators import ingest as I
 from ..sources.tables import table
 from ..spec import FEATURES, MALIGNANT
@@ -60,7 +61,7 @@ def quarantine_invalid_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dedup_keep_first(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first valid delivered line per sample id among cleaned lines."""
-    clean = I.clean_lines(_resolved(spark, base_dir))
+    clean = I.clean_lines(I.parsed_lines(_files(spark, base_dir), _lines(spark, base_dir), copies=True))
     first = I.first_per_id(clean, ["received_at", "file_id", "line_no"], [c for c in I.SAMPLE_COLUMNS if c != "id"])
     return first.select("id", "file_id", "line_no", *FEATURES, "label")
 
@@ -86,17 +87,17 @@ def records_from_maps(spark: SparkSession, base_dir: str) -> DataFrame:
     return recs.select("record_id", "file_id", *I.SAMPLE_COLUMNS)
 
 
-def ingest_tagged(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All valid lines and records, each tagged with received_at, file_id and order."""
+def ingest_tagged(spark: SparkSession, base_dir: str, copies: bool = False) -> DataFrame:
+    """All valid lines and records, each tagged with received_at, file_id and order; ``copies`` keeps repeated lines."""
     files = _files(spark, base_dir)
-    clean = I.clean_lines(I.parsed_lines(files, _lines(spark, base_dir)))
+    clean = I.clean_lines(I.parsed_lines(files, _lines(spark, base_dir), copies))
     recs = I.records_to_samples(_records(spark, base_dir), files)
     return I.ingest_rows(clean, recs)
 
 
 def ingest_landing_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole validated ingest: at most one clean typed sample per id, the first valid delivery."""
-    kept = I.keep_first_valid(ingest_tagged(spark, base_dir))
+    kept = I.keep_first_valid(ingest_tagged(spark, base_dir, copies=True))
     return kept.select(*I.SAMPLE_COLUMNS, "file_id", "source_order")
 
 
@@ -166,7 +167,7 @@ def late_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
     files = _files(spark, base_dir)
     delay_hours = (F.unix_micros("received_at") - F.unix_micros("written_at")) / 3.6e9
     late = delay_hours > 24.0
-    return files.groupBy("lab", F.trunc(F.to_date("written_at"), "month").alias("month")).agg(
+    return files.groupBy("lab", F.trunc(utc_date("written_at"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("files"),
         F.count_if(late).cast("long").alias("late"),
         F.max(F.when(late, delay_hours)).alias("max_delay_hours"),
@@ -244,7 +245,7 @@ def append_new_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     (the earliest batch per id wins), which equals merging them one by one
     with ``merge_new_ids`` in date order.
     """
-    tagged = ingest_tagged(spark, base_dir).withColumn("batch_date", F.to_date("received_at"))
+    tagged = ingest_tagged(spark, base_dir, copies=True).withColumn("batch_date", utc_date("received_at"))
     payload = [c for c in I.SAMPLE_COLUMNS if c != "id"]
     per_batch = tagged.groupBy("batch_date", "id").agg(
         F.min(F.struct("received_at", "file_id", "source_order", *payload)).alias("r")

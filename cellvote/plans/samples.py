@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import utc_date
 from ..operators import scaling as S
 from ..operators.ordering import positions
 from ..sources.tables import curated, table, usable, usable_samples, with_features
@@ -151,7 +152,7 @@ def feature_profile_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
 def feature_drift_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly mean of each feature and the month's malignant share, to spot drift."""
     df = curated(spark, base_dir).where(F.col("label").isin(BENIGN, MALIGNANT)).withColumn(
-        "month", F.trunc(F.to_date("entered_at"), "month")
+        "month", F.trunc(utc_date("entered_at"), "month")
     )
     share = df.groupBy("month").agg(F.avg((F.col("label") == MALIGNANT).cast("double")).alias("malignant_share"))
     long = _long_features(df, ["month"])

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import utc_date
 from ..operators import ingest as I
 from ..operators import metrics as M
 from ..session import output_dir
@@ -71,7 +72,7 @@ def daily_intake_stream(spark: SparkSession, base_dir: str, work_dir: str) -> Da
     per_file = lines.join(valid, "file_id", "left")
     manifest = _stream(spark, base_dir, "source_files").select("file_id", "received_at")
     joined = manifest.join(per_file, "file_id", "left")
-    daily = joined.groupBy(F.to_date("received_at").alias("day")).agg(
+    daily = joined.groupBy(utc_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("files"),
         F.sum(F.coalesce("lines", F.lit(0))).cast("long").alias("lines"),
         F.sum(F.coalesce("valid", F.lit(0))).cast("long").alias("valid"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from cellvote.functions import cleaning as C
+from cellvote.functions.dates import utc_date
 from cellvote.operators import neighbors as N
 from cellvote.streaming import jobs
 
@@ -25,3 +26,15 @@ def test_streams_read_tables_of_many_files(spark, tmp_path):
     table.repartition(4).write.parquet(str(tmp_path / "scored_cases.parquet"))
     got = jobs.scored_case_metrics_stream(spark, str(tmp_path), str(tmp_path / "work")).collect()
     assert [(r["tn"], r["fp"]) for r in got] == [(30, 10)]
+
+
+def test_dates_are_utc_in_every_session_time_zone(spark):
+    seconds = [-1, 0, 86_399, 86_400, 1_700_000_000]
+    times = spark.createDataFrame([(s,) for s in seconds], "s long").selectExpr("s", "timestamp_seconds(s) as t")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = [str(r[0]) for r in times.orderBy("s").select(utc_date("t").cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ["1969-12-31", "1970-01-01", "1970-01-01", "1970-01-02", "2023-11-14"]
