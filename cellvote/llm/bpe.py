@@ -50,10 +50,13 @@ class Vocabulary:
         self._parts: dict[int, tuple[int, int] | None] = {}
         self._edges: tuple[dict, dict] = ({}, {})
         self.merged = {t: r for t, r in ranks.items() if len(t) == 1 or self.parts(r)}
-        #: length of the longest token that ends in given three bytes
-        self.reach: dict[bytes, int] = {}
-        for token in self.merged:
-            self.reach[token[-3:]] = max(len(token), self.reach.get(token[-3:], 0))
+        self._starts = {t[:n] for t in self.merged for n in range(len(t) + 1)} | {b""}
+        #: After some bytes, the state is their longest ending that starts a token. State 0 is the empty one.
+        self.states: dict[bytes, int] = {b"": 0}
+        self._reached = [b""]
+        #: per state, the tokens that can end there and their lengths, longest first
+        self.endings: list[list[tuple[int, int]]] = [[]]
+        self.moves: dict[int, int] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
         self._known: dict[str, bytes] = {}
 
@@ -88,6 +91,19 @@ class Vocabulary:
             self._edges[side][token] = spine
         return spine
 
+    def move(self, state: int, byte: int) -> int:
+        """The state after one more byte; worked out once and kept in ``moves`` under state * 256 + byte."""
+        reached = self._reached[state] + bytes([byte])
+        while reached not in self._starts:
+            reached = reached[1:]
+        if reached not in self.states:
+            self.states[reached] = len(self.states)
+            self._reached.append(reached)
+            ends = ((self.merged.get(reached[i:]), len(reached) - i) for i in range(len(reached)))
+            self.endings.append([(token, size) for token, size in ends if token is not None])
+        self.moves[state * 256 + byte] = self.states[reached]
+        return self.states[reached]
+
     def fits(self, left: int, right: int) -> bool:
         """Whether ``left`` then ``right`` stay two tokens: no merge ever joins the edges that face each other.
 
@@ -145,7 +161,7 @@ class PrefixTable:
     """The unique last token of every prefix of one piece of bytes."""
 
     def __init__(self, vocabulary: Vocabulary, data: bytes = b""):
-        self.vocabulary, self.data, self.last = vocabulary, b"", []
+        self.vocabulary, self.data, self.last, self.states = vocabulary, b"", [], []
         self.append(data)
 
     def append(self, data: bytes) -> None:
@@ -156,27 +172,30 @@ class PrefixTable:
     def truncate(self, size: int) -> None:
         """Drops all but the first ``size`` bytes; what is left is encoded already."""
         self.data = self.data[:size]
-        del self.last[size:]
+        del self.last[size:], self.states[size:]
 
     def _fill(self, size: int) -> None:
-        v, data, last = self.vocabulary, self.data, self.last
-        token_of, pairs, reach = v.merged.get, v.pairs, v.reach.get
+        v, data, last, states = self.vocabulary, self.data, self.last, self.states
+        moves, endings, pairs = v.moves.get, v.endings, v.pairs
         if len(pairs) > REMEMBERED_PAIRS:
             pairs.clear()
-        for end in range(len(last) + 1, size + 1):
-            for start in range(max(0, end - (reach(data[end - 3 : end], 2) if end > 2 else 2)), end):
-                token = token_of(data[start:end])
-                if token is None:
-                    continue
-                if not start:
+        state = states[-1] if states else 0
+        for end in range(len(last), size):
+            before, byte = state, data[end]
+            state = moves(before * 256 + byte)
+            if state is None:
+                state = v.move(before, byte)
+            for token, length in endings[state]:
+                if length > end:
                     break
-                pair = (last[start - 1], token)
+                pair = (last[end - length], token)
                 fits = pairs.get(pair)
                 if fits is None:
                     fits = pairs[pair] = v.fits(*pair)
                 if fits:
                     break
             last.append(token)
+            states.append(state)
 
     def replace(self, start: int, end: int, data: bytes) -> int:
         """Replaces bytes start..end and returns how many entries were computed anew.
@@ -185,8 +204,8 @@ class PrefixTable:
         as as many in a row as the longest token has bytes equal the old ones:
         all later ones depend on nothing else.
         """
-        old, tail = self.last[end:], self.data[end:]
-        self.data, self.last = self.data[:start] + data + tail, self.last[:start]
+        old, old_states, tail = self.last[end:], self.states[end:], self.data[end:]
+        self.data, self.last, self.states = self.data[:start] + data + tail, self.last[:start], self.states[:start]
         border, same = start + len(data), 0
         while len(self.last) < len(self.data):
             self._fill(len(self.last) + 1)
@@ -195,6 +214,7 @@ class PrefixTable:
             if same >= self.vocabulary.longest:
                 computed = len(self.last) - start
                 self.last += old[i + 1 :]
+                self.states += old_states[i + 1 :]
                 return computed
         return len(self.last) - start
 
@@ -213,6 +233,12 @@ def _vocabulary(path: str) -> Vocabulary:
     return Vocabulary.load(path)
 
 
+@lru_cache(maxsize=2)
+def _token_bytes(path: str) -> pa.Array:
+    """The bytes of each token, by id."""
+    return pa.array(_vocabulary(path).tokens, pa.large_binary())
+
+
 def default_vocabulary() -> str:
     """The 50k rank file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -246,7 +272,10 @@ def decode(docs: DataFrame, vocabulary: str, tokens: str = "tokens", out: str =
 
     @F.arrow_udf("binary")
     def octets(ids: pa.Array) -> pa.Array:
-        v = _vocabulary(vocabulary)
-        return pa.array([v.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in ids], pa.binary())
+        # The chosen tokens' bytes lie behind each other in one buffer: a text is a range of it.
+        sizes = np.asarray(ids.value_lengths().fill_null(0), dtype=np.int64)
+        data = _token_bytes(vocabulary).take(ids.flatten())
+        ends = np.frombuffer(data.buffers()[1], dtype=np.int64, count=len(data) + 1)[np.cumsum([0, *sizes])]
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), data.buffers()[2]]).cast(pa.binary())
 
     return docs.withColumn(out, octets(F.col(tokens)))
