@@ -60,7 +60,7 @@ def fit_mixture(
     is set so that the domain with the largest target keeps the tokens it has.
     ``stay`` pulls rates towards 1 and makes the solution unique. Descent ends
     after ``steps`` or when every domain is within ``tolerance`` of the total.
-    Tokens are words. Without documents the mixture leaves every rate at 1.
+    Tokens are words. Without documents or without labels the mixture leaves every rate at 1.
     """
     domains = tuple(targets)
     whole = sum(targets.values())
@@ -78,6 +78,7 @@ def fit_mixture(
     wanted = [total * targets[d] / whole for d in domains]
     history: list[tuple[float, ...]] = []
     now = mass
+    steps = steps if model.weights.any() else 0
     while sum(mass) and len(history) < steps and max(abs(a - w) for a, w in zip(now, wanted, strict=True)) > tolerance * total:
         history.append(tuple((a - w) / max(m, 1e-9) for a, w, m in zip(now, wanted, mass, strict=True)))
         now = masses(_rate(F.col("p"), history, stay, max_rate, k))
