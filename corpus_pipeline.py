@@ -26,9 +26,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Documents without an id stay. Of repeated rows with one id and text, one stays.
     """
-    found = simhash.near_duplicates(docs)
-    kept = docs.join(found.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    found = simhash.near_duplicates(docs).where("doc_id is not null").groupBy("doc_id")
+    marks = found.agg((F.count(F.lit(1)) > 1).alias("repeats"), F.max(F.col("doc_id") != F.col("component_id")).alias("dropped"))
+    # Written first, so that the join knows the true size of this short list and texts are shuffled only if it is long.
+    folder = output_dir(spark, "near-duplicates")
+    marks.where("repeats or dropped").write.parquet(folder)
+    marks = spark.read.parquet(folder)
+    kept = docs.join(marks.where("dropped").select("doc_id"), "doc_id", "left_anti")
+    repeated = marks.where("repeats and not dropped").select("doc_id")
     if repeated.isEmpty():
         return kept.select(*docs.columns)
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
