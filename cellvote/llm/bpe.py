@@ -253,6 +253,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", out: str = "tok
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()  # else idle workers keep the memory of earlier batches
         v, parts, group, size = _vocabulary(vocabulary), [], [], 0
         for i, t in enumerate(texts):
             group.append(t.as_py() or "")
@@ -272,6 +273,7 @@ def decode(docs: DataFrame, vocabulary: str, tokens: str = "tokens", out: str =
 
     @F.arrow_udf("binary")
     def octets(ids: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()  # else idle workers keep the memory of earlier batches
         # The chosen tokens' bytes lie behind each other in one buffer: a text is a range of it.
         sizes = np.asarray(ids.value_lengths().fill_null(0), dtype=np.int64)
         data = _token_bytes(vocabulary).take(ids.flatten())

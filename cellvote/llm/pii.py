@@ -172,6 +172,7 @@ def fit_secret_classifier(docs: DataFrame, text: str = "text") -> Softmax:
 
     @F.arrow_udf("array<string>")
     def cells(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()  # else idle workers keep the memory of earlier batches
         rows = []
         for value in texts:
             t = value.as_py() or ""
@@ -208,6 +209,7 @@ def personal_spans(docs: DataFrame, classifier: Softmax, text: str = "text", out
 
     @F.arrow_udf(SPAN_TYPE)
     def spans(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()  # else idle workers keep the memory of earlier batches
         rows = [[dict(zip(("kind", "start", "end"), s, strict=True)) for s in find_spans(t.as_py(), classifier)] for t in texts]
         kind = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
         return pa.array(rows, pa.list_(kind))
@@ -223,6 +225,7 @@ def redact(docs: DataFrame, classifier: Softmax, text: str = "text") -> DataFram
 
     @F.arrow_udf("string")
     def clean(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()  # else idle workers keep the memory of earlier batches
         out = []
         for value in texts:
             t = value.as_py()

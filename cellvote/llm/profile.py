@@ -43,6 +43,7 @@ def probabilities(docs: DataFrame, model: Softmax, lexicon: frozenset[bytes], te
 
     @F.arrow_udf("array<double>")
     def of(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()  # else idle workers keep the memory of earlier batches
         rows = np.array([profile(t.as_py(), lexicon) for t in texts]).reshape(len(texts), SIZE)
         table = np.column_stack([model.probabilities(rows), np.round(np.expm1(rows[:, 7]))])
         table[:, -1] *= [t.is_valid and len(t.as_py().split(None, 1)) > 0 for t in texts]

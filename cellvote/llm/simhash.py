@@ -55,6 +55,7 @@ def fingerprints(docs: DataFrame, text: str, words: int, out: str = "fingerprint
 
     @F.arrow_udf("bigint")
     def of(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()  # else idle workers keep the memory of earlier batches
         values = (fingerprint(t.as_py(), words) for t in texts)
         return pa.array(np.fromiter(values, dtype=np.uint64, count=len(texts)).view(np.int64))
 
