@@ -256,6 +256,18 @@ def cv_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     return cross_validated_predictions(samples, SP.kfold(samples, 5, 42), 5)
 
 
+def k_sweep_predictions(spark: SparkSession, base_dir: str, ks=(1, 3, 5, 7, 9)) -> DataFrame:
+    """The predictions of cv_predictions for several k, all from one neighbour search at the largest."""
+    samples = usable(spark, base_dir)
+    train, test = fold_scaled_sides(samples, SP.kfold(samples, 5, 42))
+    nn = N.knn_join(_train(train, ["fold"]), _test(test, ["fold"]), max(ks), group=["fold"])
+    nn = nn.withColumn("k", F.explode(F.array(*[F.lit(int(k)) for k in ks])))
+    votes = _vote_per_k(_truncate_to_k(nn, F.col("k")), ["fold", "k"])
+    labelled = votes.join(test.select("fold", F.col("sample_id").alias("test_id"), "label"), ["fold", "test_id"])
+    return labelled.select("k", F.col("fold").cast("long").alias("fold"), F.col("test_id").alias("sample_id"), "label",
+                           F.col("prediction").cast("int").alias("prediction"), (F.col("_pos") / F.col("k").cast("double")).alias("score"))
+
+
 def nested_cv_k_selection(spark: SparkSession, base_dir: str, ks=(1, 3, 5, 7, 9)) -> DataFrame:
     """Per outer fold, k chosen by an inner 5-fold CV, and the outer accuracy with that k.
 
