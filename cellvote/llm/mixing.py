@@ -85,19 +85,19 @@ def fit_mixture(
     return Mixture(domains, model, lexicon, tuple(history), stay, max_rate, tuple(wanted), tuple(now))
 
 
-def apply_mixture(docs: DataFrame, mixture: Mixture, key: str = "doc_id", text: str = "text", snap: float = 0.25) -> DataFrame:
+def apply_mixture(docs: DataFrame, mixture: Mixture, key: str = "doc_id", text: str = "text", snap: float = 0.05) -> DataFrame:
     """``docs`` with domains (map of probabilities), n_tokens, rate (double) and copies (int).
 
     copies rounds the rate up or down by a hash of the key, so that it is right
-    on average; rates within ``snap`` of a whole number are rounded to it.
+    on average, however small the rate is. Only rates within ``snap`` of 1 become
+    1, so that documents of a kind that keeps its tokens are neither lost nor repeated.
     Existing columns of these names are replaced. A null text has no tokens.
     """
     k = len(mixture.domains)
     scored = probabilities(docs, mixture.classifier, mixture.lexicon, text, "_p")
     scored = scored.withColumn("_rate", _rate(F.col("_p"), mixture.residuals, mixture.stay, mixture.max_rate, k))
-    near = F.round("_rate")
     draw = F.pmod(F.xxhash64(F.col(key), F.lit("mixture")), F.lit(1 << 20)) / (1 << 20)
-    copies = F.when(F.abs(F.col("_rate") - near) <= snap, near).otherwise(F.floor(F.col("_rate") + draw))
+    copies = F.when(F.abs(F.col("_rate") - 1) <= snap, 1).otherwise(F.floor(F.col("_rate") + draw))
     names = F.array(*[F.lit(d) for d in mixture.domains])
     return (
         scored.withColumn("domains", F.map_from_arrays(names, F.slice("_p", 1, k)))

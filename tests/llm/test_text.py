@@ -214,6 +214,17 @@ def test_mixture_reaches_targets(spark):
     assert {r["copies"] for r in mixing.apply_mixture(docs, empty).collect()} == {1}
 
 
+@pytest.mark.parametrize("toxic", [0.02, 0.2])
+def test_copies_hold_the_target_tokens(spark, toxic):
+    rows, labels = labelled_corpus(4000)  # a seventh is toxic: to be thinned out to a fraction, or repeated
+    docs = spark.createDataFrame(rows, DOCS)
+    kinds = spark.createDataFrame([(i, "toxic" if t else "clean") for i, _, t in labels], "doc_id bigint, label string")
+    mixture = mixing.fit_mixture(docs, kinds, {"clean": 1 - toxic, "toxic": toxic}, telling="toxic")
+    got = mixing.apply_mixture(docs, mixture).collect()
+    tokens = [sum(r["copies"] * r["n_tokens"] * r["domains"][d] for r in got) for d in mixture.domains]
+    assert np.allclose(tokens, mixture.targets, rtol=0.2)
+
+
 def test_classifier_sample_is_bounded(spark):
     rows, labels = labelled_corpus(60)
     kinds = spark.createDataFrame([(i, "good" if q else "bad") for i, q, _ in labels], "doc_id bigint, label string")
