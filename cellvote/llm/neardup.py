@@ -1,10 +1,11 @@
 """Near-duplicate vectors: spherical k-means cells, blocked cosines inside cells.
 
 Centres are fitted on a bounded sample; every vector is then assigned to its
-nearest centre's cell and visits other cells whose centre is almost as near, so
-that pairs across a border still meet. Each pair is compared in one cell only.
-Cells larger than a block are compared block by block. A block returns, per
-vector, how many others it links to and one link towards its group, never the
+nearest centre's cell and visits every other cell whose border is within half the
+distance of a link. Of two linked vectors in different cells, at least one is that
+near to the border between them, so they always meet. Each pair is compared in one
+cell only. Cells larger than a block are compared block by block. A block returns,
+per vector, how many others it links to and one link towards its group, never the
 pairs themselves. Equal vectors are collapsed beforehand and counted.
 """
 
@@ -23,7 +24,7 @@ CELL_ROWS = 1_000  # vectors per cell, on average
 MAX_CELLS = 4_096  # bounds the table of centres that every task holds
 SAMPLE_PER_CELL = 20  # vectors per cell that the centres are fitted on
 BLOCK_ROWS = 2_048
-MARGIN = 0.12  # a vector visits cells whose centre's cosine is at most this much below the best
+ROUNDING = 1e-7  # allowance for rounding when a vector's distance from a cell's border is compared
 
 _OUT = pa.schema([("id", pa.int64()), ("links", pa.int64()), ("towards", pa.int64())])
 
@@ -41,6 +42,20 @@ def fit_centres(sample: np.ndarray, cells: int, rounds: int = 8, seed: int = 7)
     return centres
 
 
+def cells_near(unit: np.ndarray, centres: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """How many cells each unit vector belongs to, and these cells, one vector after the other, each one's own cell first.
+
+    For linked x and y with nearest centres a and b, (xa - xb) + (yb - ya) = (x - y)(a - b) is at most |x - y| |a - b|.
+    Neither term is negative, so one is at most half of that: x visits b's cell, or y visits a's.
+    """
+    cosine = unit @ centres.T
+    order = np.argsort(-cosine, axis=1, kind="stable")
+    apart = np.sqrt(np.maximum(0, 2 - 2 * (centres[order[:, 0]] @ centres.T)))
+    reach = np.sqrt(max(0, 2 - 2 * threshold)) / 2 * apart + ROUNDING
+    near = np.take_along_axis(cosine >= cosine.max(axis=1, keepdims=True) - reach, order, axis=1)
+    return near.sum(axis=1), order[near]
+
+
 def _links(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Labels after spreading minima over links a-b (positions) until nothing changes."""
     label = np.arange(max(a.max(), b.max()) + 1)
@@ -136,10 +151,7 @@ def _compare(groups: DataFrame, threshold: float) -> DataFrame:
         x = matrix(v)
         if not len(x):
             return pa.array([], pa.list_(pa.int32()))
-        cosine = (x / np.linalg.norm(x, axis=1, keepdims=True)) @ centres.T
-        order = np.argsort(-cosine, axis=1, kind="stable")
-        sizes = (cosine >= cosine.max(axis=1, keepdims=True) - MARGIN).sum(axis=1)
-        flat = order[np.arange(order.shape[1])[None, :] < sizes[:, None]]
+        sizes, flat = cells_near(x / np.linalg.norm(x, axis=1, keepdims=True), centres, threshold)
         return pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), flat.astype(np.int32))
 
     placed = materialize(groups.select("id", "copies", "v", near_cells(F.col("v")).alias("near")).select(

@@ -128,6 +128,13 @@ def test_near_duplicate_vectors_match_brute_force(spark, monkeypatch, cell, bloc
     assert (got[3008]["n_links"], got[3008]["component_id"], got[3008]["kept"]) == (1, 3007, False)
 
 
+def test_near_duplicates_meet_across_the_border_of_distant_cells(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "fit_centres", lambda sample, cells: np.eye(2))
+    rows = [(i, [float(np.cos(np.radians(a))), float(np.sin(np.radians(a)))], "x") for i, a in enumerate([40, 50, 5, 85])]
+    got = neardup.near_duplicate_vectors(spark.createDataFrame(rows, VECTORS)).orderBy("vec_id").collect()
+    assert [(r["n_links"], r["component_id"]) for r in got] == [(1, 0), (1, 0), (0, 2), (0, 3)]
+
+
 def test_near_duplicates_of_no_vectors(spark):
     assert neardup.near_duplicate_vectors(spark.createDataFrame([], VECTORS)).count() == 0
 
