@@ -11,6 +11,7 @@ dense and not mostly links.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -23,7 +24,7 @@ DENSE = 0.2  # without an article element: least share of the longest region's t
 
 # Elements that hold no article text, whatever is in them.
 DROPPED = frozenset({
-    "aside", "audio", "button", "canvas", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object",
+    "aside", "audio", "button", "canvas", "dialog", "footer", "form", "iframe", "menu", "nav", "noscript", "object",
     "script", "select", "style", "svg", "template", "textarea", "title", "video",
 })
 # Inline elements do not end a block.
@@ -32,6 +33,21 @@ INLINE = frozenset({
     "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 })
 VOID = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"})
+# Elements that hold text but do not set it apart from what stands beside them.
+TEXTUAL = frozenset({"blockquote", "dd", "dl", "dt", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ol", "p", "pre", "ul"})
+TABLE = frozenset({"caption", "table", "tbody", "td", "tfoot", "th", "thead", "tr"})
+# Block elements that may stand in a paragraph without ending it.
+IN_PARAGRAPH = frozenset({
+    "audio", "button", "canvas", "iframe", "noscript", "object", "script", "select", "style", "svg", "template", "textarea", "title", "video",
+})
+# Start tags that end an open element without its end tag: the elements that they end, and those that shield it.
+_ROWS = frozenset({"table", "template"})
+ENDS = {
+    "li": ({"li"}, frozenset({"ul", "ol", "menu"})), "dt": ({"dt", "dd"}, frozenset({"dl"})), "dd": ({"dt", "dd"}, frozenset({"dl"})),
+    "td": ({"td", "th"}, _ROWS), "th": ({"td", "th"}, _ROWS), "tr": ({"tr"}, _ROWS),
+    **dict.fromkeys(("tbody", "tfoot", "thead"), ({"tbody", "tfoot", "thead"}, _ROWS)),
+}
+SHIELDS = frozenset({"button", "caption", "object", "table", "td", "template", "th"})
 # Words in class, id or role that mark a container as no part of the article.
 _ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|nav\w*|newsletter|notice|"
@@ -43,14 +59,7 @@ class Line:
     text: str
     linked: int = 0  # characters inside links
     article: bool = False
-
-
-@dataclass
-class _Open:
-    """The dropped element that is open, and how deep elements of its name are nested in it."""
-
-    tag: str = ""
-    depth: int = 0
+    box: int = 0  # the container that the block stands in
 
 
 @dataclass
@@ -60,74 +69,106 @@ class _Block:
 
 
 class _Lines(HTMLParser):
-    """Collects a page's lines."""
+    """Collects a page's lines. ``rescue``: a marked container is read after all from the first article element in it."""
 
-    def __init__(self) -> None:
+    def __init__(self, rescue: bool = False) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.block, self.dropped = _Block(), _Open()
-        self.articles = self.links = 0
+        self.block = _Block()
+        self.open: list[tuple[str, int]] = [("", 0)]  # open elements and the container that their text stands in
+        self.counts: Counter[str] = Counter()  # of the open elements, by name
+        self.dropped = 0  # position of the dropped element among the open ones
+        self.articles = self.links = self.boxes = 0
+        self.rescue, self.found, self.hidden = rescue, False, False
 
     def end_block(self) -> None:
         text = " ".join("".join(self.block.parts).split())
         if text:
-            self.lines.append(Line(text, self.block.linked, self.articles > 0))
+            self.lines.append(Line(text, self.block.linked, self.articles > 0, self.open[-1][1]))
         self.block = _Block()
 
     def gap(self) -> None:
         self.end_block()
         self.lines += [Line("")] * WINDOW
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self.dropped.tag:
-            self.dropped.depth += tag == self.dropped.tag and tag not in VOID
+    def close_element(self, tags: set[str], shields: frozenset[str]) -> None:
+        """Ends the innermost open element named in ``tags``, and all in it, unless a shielding element stands between."""
+        if not any(self.counts[t] for t in tags):
             return
+        for i in range(len(self.open) - 1, 0, -1):
+            tag = self.open[i][0]
+            if tag in tags:
+                if not self.dropped and tag not in INLINE:
+                    self.end_block()
+                self.articles -= sum(t in ("article", "main") for t, _ in self.open[i:self.dropped or None])
+                self.counts.subtract(t for t, _ in self.open[i:])
+                del self.open[i:]
+                if i <= self.dropped:
+                    self.dropped = 0
+                return
+            if tag in shields or tags <= INLINE and tag not in INLINE:
+                return
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag in ENDS:
+            self.close_element(*ENDS[tag])
+        if tag not in INLINE and tag not in VOID and tag not in IN_PARAGRAPH or tag == "hr":
+            self.close_element({"p"}, SHIELDS)
+        article = tag in ("article", "main")
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        page_header = tag == "header" and not self.articles
-        if tag not in VOID and tag not in ("html", "body") and (tag in DROPPED or page_header or marks and _ASIDE.search(marks)):
-            if tag in INLINE:
-                self.block.parts.append(" ")
-            else:
-                self.gap()
-            self.dropped = _Open(tag, 1)
-        elif tag in ("article", "main"):
-            self.end_block()
-            self.articles += 1
-        elif tag == "br":
-            self.block.parts.append("\n")
-        elif tag == "a":
-            self.links = 1
-        elif tag not in INLINE:
-            self.end_block()
+        marked = tag not in VOID and tag not in ("html", "body") and bool(marks and _ASIDE.search(marks))
+        if article and (self.dropped or marked) and not self.found and not any(t in DROPPED for t, _ in self.open[self.dropped:]):
+            self.hidden = True
+            if self.rescue:
+                self.dropped, marked = 0, False
+        if not self.dropped:
+            if tag in DROPPED or marked or tag == "header" and not self.articles:
+                if tag in INLINE:
+                    self.block.parts.append(" ")
+                else:
+                    self.gap()
+                self.dropped = len(self.open)
+            elif tag == "br":
+                self.block.parts.append("\n")
+            elif tag == "a":
+                self.links = 1
+            elif tag not in INLINE:
+                self.end_block()
+                self.articles += article
+                self.found |= article
+        if tag not in VOID:
+            self.boxes += 1
+            self.counts[tag] += 1
+            self.open.append((tag, self.open[-1][1] if tag in INLINE or tag in TEXTUAL else self.boxes))
 
     def handle_endtag(self, tag: str) -> None:
-        if self.dropped.tag:
-            self.dropped.depth -= tag == self.dropped.tag
-            if not self.dropped.depth:
-                self.dropped = _Open()
-        elif tag in ("article", "main"):
-            self.end_block()
-            self.articles = max(0, self.articles - 1)
-        elif tag == "a":
-            self.links = 0
-        elif tag not in INLINE:
-            self.end_block()
+        if not self.dropped:
+            if tag == "a":
+                self.links = 0
+            elif tag not in INLINE:
+                self.end_block()
+        self.close_element({tag}, _ROWS if tag in TABLE else SHIELDS)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs)  # in HTML, a slash closes nothing
+        self.handle_starttag(tag, attrs)
+        if tag == "svg":  # elsewhere in HTML, a slash closes nothing
+            self.handle_endtag(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.dropped.tag:
+        if not self.dropped:
             self.block.parts.append(data)
             self.block.linked += len(data) * self.links
 
 
 def page_lines(html: str) -> list[Line]:
     """The lines of a page: text blocks in page order, and empty lines where other content was cut out."""
-    parser = _Lines()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
+    for rescue in (False, True):
+        parser = _Lines(rescue)
+        parser.feed(html)
+        parser.close()
+        parser.end_block()
+        if parser.found or not parser.hidden:
+            break
     return parser.lines
 
 

@@ -30,6 +30,19 @@ def test_main_text(page, text):
     assert html.main_text(page) == ("a <b> cd\né" if text is None else text)
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<article><p class=notice>Sale<p>one<p>two</article>", "one\ntwo"),
+    ("<article><ul><li>a<li class=share>Share<li>b<li class=share>Share</ul><p>c</article>", "a\nb\nc"),
+    ("<article><div><p class=ad>Buy</div>one<p class=ad>Buy<h2>two</h2></article>", "one\ntwo"),
+    ("<head><title>t</title><body><p>one", "one"),
+    ("<div class=has-sidebar><ul class=menu><li>m</ul><article>one</article><div id=comments><article>Nice!</article></div></div>", "one"),
+    ("<div class=related><article>Other</article></div><article>one</article>", "one"),
+    ("<article class='post category-social'><p>one</article>", "one"),
+])
+def test_dropped_elements_end_where_html_ends_them_and_spare_the_article(page, text):
+    assert html.main_text(page) == text
+
+
 def test_regions_surge_and_dive():
     assert html.regions([0, 0, 0, 5, 1, 0, 7, 0, 0, 0, 2]) == [(3, 7), (10, 11)]
     assert html.regions([]) == []
