@@ -4,8 +4,9 @@ A page is stripped to lines: one per text block, empty ones where markup that
 never holds an article stood (menus, adverts, forms, comments and so on). Text
 lengths are summed over a sliding window of lines. A region starts where the
 sum surges from zero and ends where it dives back to zero. The page's main text
-is in the regions inside its article element, or else in those whose text is
-dense and not mostly links.
+is in the regions inside its article element. Without one, it runs from the
+first to the last region with dense text, and on to regions beside these in the
+same container; regions that are mostly links are left out.
 """
 
 from __future__ import annotations
@@ -193,8 +194,15 @@ def main_text(html: str | None) -> str:
         kept = [x for a, b in spans for x in lines[a:b] if x.article]
     else:
         size = {(a, b): sum(len(x.text) for x in lines[a:b]) for a, b in spans}
-        plain = {s: n for s, n in size.items() if 2 * sum(x.linked for x in lines[slice(*s)]) <= n}
-        kept = [x for s, n in plain.items() if n >= DENSE * max(plain.values()) for x in lines[slice(*s)]]
+        plain = [s for s, n in size.items() if 2 * sum(x.linked for x in lines[slice(*s)]) <= n]
+        longest = max((size[s] for s in plain), default=0)
+        dense = [i for i, s in enumerate(plain) if size[s] >= DENSE * longest]
+        first, last = (dense[0], dense[-1]) if dense else (0, -1)
+        while first > 0 and lines[plain[first - 1][1] - 1].box == lines[plain[first][0]].box:
+            first -= 1
+        while 0 <= last < len(plain) - 1 and lines[plain[last][1] - 1].box == lines[plain[last + 1][0]].box:
+            last += 1
+        kept = [x for s in plain[first:last + 1] for x in lines[slice(*s)]]
     return "\n".join(x.text for x in kept if x.text)
 
 

@@ -43,6 +43,13 @@ def test_dropped_elements_end_where_html_ends_them_and_spare_the_article(page, t
     assert html.main_text(page) == text
 
 
+def test_adverts_split_an_article_without_its_element():
+    ad, long = "<div class=ad>Buy</div>", "Long enough text of a page. " * 9
+    parts = ["Opening.", long.strip(), "Between.", long.strip(), "Closing.", "The end."]
+    page = f"<div>Other</div><form>Search</form><div>{ad.join(f'<p>{x}</p>' for x in parts)}</div><nav>Menu</nav><div>Imprint</div>"
+    assert html.main_text(page) == "\n".join(parts)
+
+
 def test_regions_surge_and_dive():
     assert html.regions([0, 0, 0, 5, 1, 0, 7, 0, 0, 0, 2]) == [(3, 7), (10, 11)]
     assert html.regions([]) == []
