@@ -24,20 +24,26 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates: the one with the smallest id.
 
-    Documents without an id stay. Of repeated rows with one id and text, one stays.
+    Documents without an id stay. Texts that share an id are told apart, so each is judged by
+    itself; of repeated rows with one id and text, one stays.
     """
-    found = simhash.near_duplicates(docs).where("doc_id is not null").groupBy("doc_id")
-    marks = found.agg((F.count(F.lit(1)) > 1).alias("repeats"), F.max(F.col("doc_id") != F.col("component_id")).alias("dropped"))
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("digest")))
+    found = simhash.near_duplicates(docs.select(row.alias("row"), "text"), key="row").where("row is not null").groupBy("row")
+    marks = found.agg((F.count(F.lit(1)) > 1).alias("repeats"), F.max(F.col("row") != F.col("component_id")).alias("dropped"))
     # Written first, so that the join knows the true size of this short list and texts are shuffled only if it is long.
     folder = output_dir(spark, "near-duplicates")
-    marks.where("repeats or dropped").write.parquet(folder)
+    marks.where("repeats or dropped").select("row.doc_id", "row.digest", "repeats", "dropped").write.parquet(folder)
     marks = spark.read.parquet(folder)
-    kept = docs.join(marks.where("dropped").select("doc_id"), "doc_id", "left_anti")
-    repeated = marks.where("repeats and not dropped").select("doc_id")
+
+    def among(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+        return rows.join(listed, (rows["doc_id"] == listed["doc_id"]) & (F.xxhash64(rows["text"]) == listed["digest"]), how)
+
+    kept = among(docs, marks.where("dropped"), "left_anti")
+    repeated = marks.where("repeats and not dropped").select("doc_id", "digest")
     if repeated.isEmpty():
         return kept.select(*docs.columns)
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    once = among(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return among(kept, repeated, "left_anti").unionByName(once).select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

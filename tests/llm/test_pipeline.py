@@ -63,6 +63,15 @@ def test_stages_reject_copies_and_junk_and_keep_clean_documents(spark, base_dir)
     assert set(range(100, 160)) <= set(ids["mixing"])
 
 
+def test_near_duplicates_are_dropped_by_text_where_ids_repeat(spark):
+    rng = random.Random(8)
+    a, b, c = prose(rng), prose(rng), prose(rng)
+    rows = [(1, a), (2, a), (2, b), (3, b), (4, c), (4, c), (None, a)]
+    docs = spark.createDataFrame([(i, t, "en", "s1", len(t), *EXTRA) for i, t in rows], DOCS)
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(1, a), (2, b), (4, c), (None, a)], key=str)
+
+
 def test_run_returns_tokens_of_whole_texts(spark, base_dir):
     out = corpus_pipeline.run(spark, base_dir)
     assert out.columns == ["doc_id", "source", "lang", "n_tokens", "tokens"]
