@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import output_dir
 from ..sources.tables import table
-from . import bpe, html, mixing, neardup, pii, quality, simhash, topk, urls, warc
+from . import bpe, collocations, html, licenses, mixing, neardup, pii, quality, simhash, spelling, topk, urls, warc
 
 URL_RULES = {
     "org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block",
@@ -108,3 +108,35 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     found = simhash.near_duplicates(table(spark, base_dir, "documents"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def license_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licenses that each document names or quotes.
+
+    n_base, first_word, last_word and base_labels cover the plain names of three licenses, labels and score all.
+    """
+    found = licenses.find_licenses(table(spark, base_dir, "documents"))
+    base = F.filter("spans", lambda s: s["template"] < len(licenses.COMMON_PHRASES))
+
+    def listed(spans):
+        return F.concat_ws(",", F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))))
+
+    starts = F.transform(base, lambda s: s["first"])
+    return found.select(
+        "doc_id", "n_words", F.size(base).cast("bigint").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), listed(base).alias("base_labels"), listed(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["share"])), F.lit(0.0)).alias("score"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations.collocations(table(spark, base_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of seven letters or more with the more frequent words they are variants of.
+
+    One word in 31 loses a letter before it is counted, so that there are variants to find.
+    """
+    words = spelling.count_words(table(spark, base_dir, "documents"), "[A-Za-z\u00C0-\u00FF]+", drop_every=31)
+    return spelling.variants(words.where((F.length("word") >= 7) & (F.col("n") >= 2)))
