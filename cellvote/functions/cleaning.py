@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ..spec import BENIGN, MALIGNANT
+from ..spec import BENIGN, MALIGNANT, Spec
 
 # A plain ASCII decimal number: optional sign, digits with optional fraction
 # (or a bare fraction), optional exponent. Rejects inf, nan, 5d, 0x1p2, 1_0
@@ -45,23 +45,15 @@ def truncated(text: Column) -> Column:
     return F.when(text.rlike(PLAIN_DECIMAL), held.try_cast("decimal(38,18)")).try_cast("long")
 
 
-def feature_value(c: Column, low: int = 1, high: int = 10) -> Column:
-    """A delivered feature cell: trimmed, decimal comma to dot, rounded half to even, in range."""
-    text = F.regexp_replace(trim_ws(c), ",", ".")
-    rounded = F.bround(plain_number(text), 0)
-    return F.when(rounded.between(low, high), rounded.cast("int"))
+def feature_number(c: Column) -> Column:
+    """A delivered feature cell as a number: trimmed, decimal comma to dot, rounded half to even; null if it is none."""
+    text = F.replace(trim_ws(c), F.lit(","), F.lit("."))
+    return F.bround(plain_number(text), 0)
 
 
-def feature_status(c: Column, low: int = 1, high: int = 10) -> Column:
-    """Why a feature cell fails: missing, unparsable, out_of_range, or ok."""
-    text = F.regexp_replace(trim_ws(c), ",", ".")
-    rounded = F.bround(plain_number(text), 0)
-    return (
-        F.when(is_missing(c), "missing")
-        .when(~text.rlike(PLAIN_DECIMAL), "unparsable")
-        .when(~rounded.between(low, high), "out_of_range")
-        .otherwise("ok")
-    )
+def within(number: Column, low: int, high: int) -> Column:
+    """A whole number from ``low`` to ``high`` as an int, else null."""
+    return F.when(number.between(low, high), number.cast("int"))
 
 
 def id_value(c: Column) -> Column:
@@ -69,37 +61,12 @@ def id_value(c: Column) -> Column:
     return truncated(trim_ws(c))
 
 
-def id_status(c: Column) -> Column:
-    text = trim_ws(c)
-    return (
-        F.when(is_missing(c), "missing")
-        .when(id_value(c).isNull(), "unparsable")
-        .otherwise("ok")
-    )
-
-
-def label_value(c: Column) -> Column:
-    """A delivered class cell: benign -> 2; text holding malignant or maligant -> 4; numeric 2 or 4."""
-    text = F.lower(trim_ws(c))
-    number = plain_number(text)
-    return (
-        F.when(text == "benign", F.lit(BENIGN))
-        .when(text.contains("malignant") | text.contains("maligant"), F.lit(MALIGNANT))
-        .when(number == BENIGN, F.lit(BENIGN))
-        .when(number == MALIGNANT, F.lit(MALIGNANT))
-        .cast("int")
-    )
-
-
-def label_status(c: Column) -> Column:
-    text = F.lower(trim_ws(c))
-    number = plain_number(text)
-    return (
-        F.when(is_missing(c), "missing")
-        .when(label_value(c).isNotNull(), "ok")
-        .when(number.isNotNull(), "out_of_range")
-        .otherwise("unparsable")
-    )
+def class_label(text: Column, number: Column, spec: Spec) -> Column:
+    """The label of a trimmed, lower-cased class text and its number by the rules of ``spec``, else null."""
+    rules = [(text == word, label) for word, label in spec.class_words.items()]
+    rules += [(text.contains(part), label) for part, label in spec.class_parts.items()]
+    rules += [(number == value, label) for value, label in spec.class_numbers.items()]
+    return F.coalesce(*[F.when(matches, F.lit(label)) for matches, label in rules]).cast("int")
 
 
 def record_feature_value(c: Column, low: int = 1, high: int = 10) -> Column:

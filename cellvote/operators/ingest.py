@@ -7,10 +7,13 @@ and the key-value records of json deliveries. The steps are:
 1. pick the reader by file extension; unsupported formats are rejected;
 2. resolve each canonical column to a header position per file (caller
    aliases first, then positional ``col_N`` names, then synonyms);
-3. clean every cell with the column's rule and keep lines where all eleven
+3. clean every cell with the column's rule and keep lines where all of them
    clean; set the other non-blank lines aside with the first failing column;
 4. keep, per id, the first valid line by (received_at, file_id, order).
 
+Which columns are needed and how their cells clean is up to a ``Spec``; the
+default one is the cytology sample with its nine features.
+
 Column resolution works on header cells (a few per file) and is joined to the
 lines by ``file_id``; AQE broadcasts it when it is small and splits skewed
 files (one legacy export may hold a large share of all lines) otherwise.
@@ -25,34 +28,32 @@ from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
 from ..spec import (
-    BENIGN,
     CANONICAL_COLUMNS,
-    MALIGNANT,
     DELIMITED_FORMATS,
     FEATURES,
     HEADER_SYNONYMS,
     RECORD_CLASS_KEYS,
     RECORD_FORMATS,
     RECORD_ID_KEYS,
+    SAMPLES,
     SUPPORTED_FORMATS,
     WORKBOOK_FORMATS,
+    Spec,
 )
 
 CELLS = [f"cell_{i}" for i in range(12)]
 LOADABLE_LINE_FORMATS = DELIMITED_FORMATS + WORKBOOK_FORMATS
-SAMPLE_COLUMNS = ["id", *FEATURES, "label"]
-# Order in which a failing line reports its first failing column.
-CHECK_ORDER = ["id", "class", *FEATURES]
+SAMPLE_COLUMNS = SAMPLES.sample_columns
 
 
 def raw(canonical: str) -> str:
     return f"raw_{canonical}"
 
 
-def _synonym_map() -> Column:
+def _synonym_map(spec: Spec) -> Column:
     pairs = []
-    for canonical, synonyms in HEADER_SYNONYMS.items():
-        for spelling in (canonical, *synonyms):
+    for canonical in spec.columns:
+        for spelling in (canonical, *HEADER_SYNONYMS.get(canonical, ())):
             pairs += [F.lit(spelling), F.lit(canonical)]
     return F.create_map(*pairs)
 
@@ -83,10 +84,10 @@ def header_cells(files: DataFrame) -> DataFrame:
     ).withColumn("spelling", C.header_key(F.col("cell")))
 
 
-def name_matches(cells: DataFrame) -> DataFrame:
+def name_matches(cells: DataFrame, spec: Spec = SAMPLES) -> DataFrame:
     """Canonical column matched by each cell's own name (positional or synonym), aliases ignored."""
     positional = _positional(F.col("cell"))
-    synonym = _synonym_map()[F.col("spelling")]
+    synonym = _synonym_map(spec)[F.col("spelling")]
     return cells.select(
         "*",
         F.coalesce(positional, synonym).alias("canonical"),
@@ -94,7 +95,7 @@ def name_matches(cells: DataFrame) -> DataFrame:
     )
 
 
-def resolve_columns(files: DataFrame) -> DataFrame:
+def resolve_columns(files: DataFrame, spec: Spec = SAMPLES) -> DataFrame:
     """(file_id, canonical, position, matched_by) for every file with a header and canonical column.
 
     A cell equal to the file's alias for the column (both trimmed) wins;
@@ -102,12 +103,12 @@ def resolve_columns(files: DataFrame) -> DataFrame:
     normalised spelling is a synonym. Unmatched columns have null position.
     """
     cells = header_cells(files)
-    by_name = name_matches(cells).where(F.col("canonical").isNotNull()).select(
+    by_name = name_matches(cells, spec).where(F.col("canonical").isin(*spec.columns)).select(
         "file_id", "canonical", F.lit(1).alias("priority"), "position", "matched_by"
     )
     aliases = files.where(F.col("header").isNotNull() & F.col("aliases").isNotNull()).select(
         "file_id", F.explode("aliases").alias("canonical", "alias_name")
-    ).where(F.col("canonical").isin(*CANONICAL_COLUMNS) & F.col("alias_name").isNotNull())
+    ).where(F.col("canonical").isin(*spec.columns) & F.col("alias_name").isNotNull())
     by_alias = cells.join(
         aliases, (cells["file_id"] == aliases["file_id"]) & (C.trim_ws(cells["cell"]) == C.trim_ws(aliases["alias_name"]))
     ).select(cells["file_id"], "canonical", F.lit(0).alias("priority"), "position", F.lit("alias").alias("matched_by"))
@@ -115,7 +116,7 @@ def resolve_columns(files: DataFrame) -> DataFrame:
         F.min(F.struct("priority", "position", "matched_by")).alias("m")
     )
     grid = files.where(F.col("header").isNotNull()).select(
-        "file_id", F.explode(F.array(*[F.lit(c) for c in CANONICAL_COLUMNS])).alias("canonical")
+        "file_id", F.explode(F.array(*[F.lit(c) for c in spec.columns])).alias("canonical")
     )
     return grid.join(best, ["file_id", "canonical"], "left").select(
         "file_id", "canonical", F.col("m.position").cast("int").alias("position"), F.col("m.matched_by").alias("matched_by")
@@ -130,25 +131,25 @@ def header_spelling_catalog(files: DataFrame) -> DataFrame:
     )
 
 
-def file_positions(files: DataFrame) -> DataFrame:
+def file_positions(files: DataFrame, spec: Spec = SAMPLES) -> DataFrame:
     """One row per file with a header: its format, timestamps, lab and ``pos_<canonical>`` columns."""
-    resolved = resolve_columns(files)
+    resolved = resolve_columns(files, spec)
     pivot = resolved.groupBy("file_id").agg(
-        *[F.max(F.when(F.col("canonical") == c, F.col("position"))).alias(f"pos_{c}") for c in CANONICAL_COLUMNS]
+        *[F.max(F.when(F.col("canonical") == c, F.col("position"))).alias(f"pos_{c}") for c in spec.columns]
     )
     return with_format(files).join(pivot, "file_id", "left")
 
 
-def _all_resolved() -> Column:
+def _all_resolved(spec: Spec = SAMPLES) -> Column:
     cond = F.lit(True)
-    for c in CANONICAL_COLUMNS:
+    for c in spec.columns:
         cond = cond & F.col(f"pos_{c}").isNotNull()
     return cond
 
 
-def loadable_line_files(files: DataFrame) -> DataFrame:
-    """Delimited and workbook files whose eleven canonical columns all resolve."""
-    return file_positions(files).where(F.col("format").isin("delimited", "workbook") & _all_resolved())
+def loadable_line_files(files: DataFrame, spec: Spec = SAMPLES) -> DataFrame:
+    """Delimited and workbook files that have every column of ``spec``."""
+    return file_positions(files, spec).where(F.col("format").isin("delimited", "workbook") & _all_resolved(spec))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -156,99 +157,76 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file_id", "line_no"])
 
 
-def resolved_lines(files: DataFrame, lines: DataFrame, copies: bool = False) -> DataFrame:
-    """Lines of loadable files with their eleven canonical cells as ``raw_<canonical>`` text.
+def resolved_lines(files: DataFrame, lines: DataFrame, copies: bool = False, spec: Spec = SAMPLES) -> DataFrame:
+    """Lines of loadable files with ``cells``: the text of each column of ``spec``, in its order.
 
     ``copies`` keeps repeated copies of a line, which spares a shuffle of all cells
     where only the first line per id counts. A line's cells are in an array
     ``cells`` of any length, or else in the columns CELLS.
     """
-    pos = loadable_line_files(files).select("file_id", "received_at", *[f"pos_{c}" for c in CANONICAL_COLUMNS])
-    cells = F.col("cells") if "cells" in lines.columns else F.array(*CELLS)
-    joined = (lines if copies else distinct_lines(lines)).join(pos, "file_id")
-    return joined.select(
-        "file_id", "line_no", "received_at",
-        *[F.get(cells, F.col(f"pos_{c}")).alias(raw(c)) for c in CANONICAL_COLUMNS],
-    )
+    places = F.array(*[F.col(f"pos_{c}") for c in spec.columns]).alias("places")
+    known = loadable_line_files(files, spec).select("file_id", "received_at", places)
+    line = F.col("cells") if "cells" in lines.columns else F.array(*CELLS)
+    whole = (lines if copies else distinct_lines(lines)).select("file_id", "line_no", line.alias("line"))
+    cells = [F.get("line", F.get("places", F.lit(i))) for i in range(len(spec.columns))]
+    return whole.join(known, "file_id").select("file_id", "line_no", "received_at", F.array(*cells).alias("cells"))
 
 
-def parsed_lines(files: DataFrame, lines: DataFrame, copies: bool = False) -> DataFrame:
+def parsed_lines(files: DataFrame, lines: DataFrame, copies: bool = False, spec: Spec = SAMPLES) -> DataFrame:
     """Resolved lines of loadable files with every cell parsed (see ``parse_cells``)."""
-    return parse_cells(resolved_lines(files, lines, copies), ["file_id", "line_no", "received_at"])
+    return parse_cells(resolved_lines(files, lines, copies, spec), ["file_id", "line_no", "received_at"], spec)
+
 
+def parse_cells(resolved: DataFrame, keep: list[str], spec: Spec = SAMPLES) -> DataFrame:
+    """Parses ``cells``, one text per column of ``spec``.
 
-def parse_cells(resolved: DataFrame, keep: list[str]) -> DataFrame:
-    """Parses the eleven ``raw_<canonical>`` cells in stages, each sub-result computed once.
+    Gives per column c ``raw_<c>`` (the cell), ``miss_<c>`` (null or empty after
+    trimming) and ``val_<c>`` (the clean value, null when the cell fails), and for
+    the class and the features ``num_<c>``, the number that the cell holds.
 
-    Adds per canonical column ``miss_<c>`` (null or empty after trimming),
-    ``plain_<c>`` (a plain decimal number after the column's rules) and
-    ``val_<c>`` (the clean value, null when the cell fails). Splitting the
-    work over several projections keeps every generated method small enough
-    for whole-stage code generation.
+    One rule runs over the array of feature cells, so generated code stays small
+    for any number of features. The results pass through ``inline``: conditions on
+    them can't be moved below it, where each would parse the cells once more.
     """
-    feats = list(FEATURES)
-    text = {c: C.trim_ws(F.col(raw(c))) for c in CANONICAL_COLUMNS}
-    text.update({f: F.regexp_replace(C.trim_ws(F.col(raw(f))), ",", ".") for f in feats})
-    text["class"] = F.lower(C.trim_ws(F.col(raw("class"))))
-    stage1 = resolved.select(*keep, *[F.col(raw(c)) for c in CANONICAL_COLUMNS],
-                             *[text[c].alias(f"t_{c}") for c in CANONICAL_COLUMNS])
-    stage2 = stage1.select(
-        *keep, *[F.col(raw(c)) for c in CANONICAL_COLUMNS], *[F.col(f"t_{c}") for c in CANONICAL_COLUMNS],
-        *[(F.col(raw(c)).isNull() | (F.col(f"t_{c}") == "")).alias(f"miss_{c}") for c in CANONICAL_COLUMNS],
-        *[F.coalesce(F.col(f"t_{c}").rlike(C.PLAIN_DECIMAL), F.lit(False)).alias(f"plain_{c}")
-          for c in CANONICAL_COLUMNS],
-    )
-    flags = [F.col(f"{p}_{c}") for p in ("miss", "plain") for c in CANONICAL_COLUMNS]
-    stage3 = stage2.select(
-        *keep, *[F.col(raw(c)) for c in CANONICAL_COLUMNS], F.col("t_class"), *flags,
-        C.truncated(F.col("t_id")).alias("val_id"),
-        F.when(F.col("plain_class"), F.col("t_class").try_cast("double")).alias("num_class"),
-        *[F.bround(F.when(F.col(f"plain_{f}"), F.col(f"t_{f}").try_cast("double")), 0).alias(f"rnd_{f}") for f in feats],
-    )
-    t = F.col("t_class")
-    label = (
-        F.when(t == "benign", F.lit(BENIGN))
-        .when(t.contains("malignant") | t.contains("maligant"), F.lit(MALIGNANT))
-        .when(F.col("num_class") == BENIGN, F.lit(BENIGN))
-        .when(F.col("num_class") == MALIGNANT, F.lit(MALIGNANT))
-        .cast("int")
-    )
-    return stage3.select(
-        *keep, *[F.col(raw(c)) for c in CANONICAL_COLUMNS], *flags, "num_class",
-        F.col("val_id"),
-        *[F.when(F.col(f"rnd_{f}").between(1, 10), F.col(f"rnd_{f}").cast("int")).alias(f"val_{f}") for f in feats],
-        label.alias("val_class"),
+    n = len(spec.features)
+    texts = resolved.select(*keep, "cells", F.lower(C.trim_ws(F.get("cells", F.lit(n + 1)))).alias("class_text"))
+    numbers = texts.select("*", C.id_value(F.get("cells", F.lit(0))).alias("id"), C.plain_number(F.col("class_text")).alias("class_number"),
+                           F.transform(F.slice("cells", 2, n), C.feature_number).alias("numbers"))
+    label = C.class_label(F.col("class_text"), F.col("class_number"), spec)
+    found = F.struct(
+        "cells", F.transform("cells", C.is_missing).alias("missing"), F.col("id").alias("val_id"), "numbers",
+        F.transform("numbers", lambda x: C.within(x, spec.low, spec.high)).alias("values"), F.col("class_number").alias("num_class"),
+        label.alias("val_class"))
+    parsed = numbers.select(*keep, F.inline(F.array(found)))
+    return parsed.select(
+        *keep, "val_id", "val_class", "num_class",
+        *[F.get("cells", F.lit(i)).alias(raw(c)) for i, c in enumerate(spec.columns)],
+        *[F.get("missing", F.lit(i)).alias(f"miss_{c}") for i, c in enumerate(spec.columns)],
+        *[F.get(source, F.lit(i)).alias(f"{name}_{f}") for source, name in (("numbers", "num"), ("values", "val")) for i, f in enumerate(spec.features)],
     )
 
 
-def _is_blank() -> Column:
+def _is_blank(spec: Spec = SAMPLES) -> Column:
     cond = F.lit(True)
-    for c in CANONICAL_COLUMNS:
+    for c in spec.columns:
         cond = cond & F.col(f"miss_{c}")
     return cond
 
 
-def _sample_values() -> list[Column]:
-    return [F.col("val_id").alias("id"), *[F.col(f"val_{f}").alias(f) for f in FEATURES],
-            F.col("val_class").alias("label")]
-
-
-def clean_lines(parsed: DataFrame) -> DataFrame:
-    """Typed samples of the lines whose id, class and nine features all clean."""
-    typed = parsed.select("file_id", "line_no", "received_at", *_sample_values())
-    return typed.na.drop("any", subset=SAMPLE_COLUMNS)
+def clean_lines(parsed: DataFrame, spec: Spec = SAMPLES) -> DataFrame:
+    """Typed samples of the lines whose id, class and features all clean."""
+    values = [F.col("val_id").alias("id"), *[F.col(f"val_{f}").alias(f) for f in spec.features], F.col("val_class").alias("label")]
+    return parsed.select("file_id", "line_no", "received_at", *values).na.drop("any", subset=spec.sample_columns)
 
 
-def quarantine_lines(parsed: DataFrame) -> DataFrame:
-    """Non-blank lines that fail cleaning, with the first failing column and its raw text."""
-    reason = None
-    value = None
-    for c in CHECK_ORDER:
-        failed = F.col(f"val_{c}").isNull()
-        reason = F.when(failed, F.lit(c)) if reason is None else reason.when(failed, F.lit(c))
-        value = F.when(failed, F.col(raw(c))) if value is None else value.when(failed, F.col(raw(c)))
-    flagged = parsed.where(~_is_blank()).select("file_id", "line_no", reason.alias("reason"), value.alias("raw_value"))
-    return flagged.where(F.col("reason").isNotNull())
+def quarantine_lines(parsed: DataFrame, spec: Spec = SAMPLES) -> DataFrame:
+    """Non-blank lines that fail cleaning, with the first failing column (id, class, then features) and its raw text."""
+    failed = F.coalesce(*[
+        F.when(F.col(f"val_{c}").isNull(), F.struct(F.lit(c).alias("reason"), F.col(raw(c)).alias("raw_value")))
+        for c in ("id", "class", *spec.features)
+    ])
+    flagged = parsed.where(~_is_blank(spec)).select("file_id", "line_no", failed.alias("failed"))
+    return flagged.where("failed is not null").select("file_id", "line_no", "failed.reason", "failed.raw_value")
 
 
 def cell_statuses(parsed: DataFrame) -> DataFrame:
@@ -259,14 +237,9 @@ def cell_statuses(parsed: DataFrame) -> DataFrame:
     that fails the column's range; ok otherwise.
     """
     def kind(c: str) -> Column:
-        miss, plain, val = F.col(f"miss_{c}"), F.col(f"plain_{c}"), F.col(f"val_{c}")
-        if c == "class":
-            return (F.when(miss, "missing").when(val.isNotNull(), "ok")
-                    .when(F.col("num_class").isNotNull(), "out_of_range").otherwise("unparsable"))
-        if c == "id":
-            return F.when(miss, "missing").when(val.isNull(), "unparsable").otherwise("ok")
-        return (F.when(miss, "missing").when(~plain, "unparsable")
-                .when(val.isNull(), "out_of_range").otherwise("ok"))
+        miss, val = F.col(f"miss_{c}"), F.col(f"val_{c}")
+        number = F.lit(None) if c == "id" else F.col(f"num_{c}")
+        return F.when(miss, "missing").when(val.isNotNull(), "ok").when(number.isNotNull(), "out_of_range").otherwise("unparsable")
 
     status = F.array(*[F.struct(F.lit(c).alias("canonical"), kind(c).alias("kind")) for c in CANONICAL_COLUMNS])
     return parsed.where(~_is_blank()).select(F.explode(status).alias("s")).select("s.canonical", "s.kind")

@@ -15,7 +15,7 @@ from ..functions import cleaning as C
 from ..functions.dates import utc_date
 from ..operators import ingest as I
 from ..sources.tables import table
-from ..spec import FEATURES, MALIGNANT
+from ..spec import FEATURES, MALIGNANT, SAMPLES, Spec
 
 
 def _files(spark, base_dir):
@@ -59,11 +59,28 @@ def quarantine_invalid_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.quarantine_lines(_resolved(spark, base_dir))
 
 
+def first_valid_lines(files: DataFrame, lines: DataFrame, spec: Spec = SAMPLES) -> DataFrame:
+    """Per id, the first delivered line that is valid under ``spec``."""
+    clean = I.clean_lines(I.parsed_lines(files, lines, copies=True, spec=spec), spec)
+    first = I.first_per_id(clean, ["received_at", "file_id", "line_no"], [*spec.features, "label"])
+    return first.select("id", "file_id", "line_no", *spec.features, "label")
+
+
 def dedup_keep_first(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first valid delivered line per sample id among cleaned lines."""
-    clean = I.clean_lines(I.parsed_lines(_files(spark, base_dir), _lines(spark, base_dir), copies=True))
-    first = I.first_per_id(clean, ["received_at", "file_id", "line_no"], [c for c in I.SAMPLE_COLUMNS if c != "id"])
-    return first.select("id", "file_id", "line_no", *FEATURES, "label")
+    return first_valid_lines(_files(spark, base_dir), _lines(spark, base_dir))
+
+
+# A short form for triage: three features, graded from 0 to 12, and a class of its own for unreviewed samples.
+TRIAGE = Spec(
+    features=("clump_thickness", "uniformity_cell_size", "bland_chromatin"), low=0, high=12, classes=(0, 1, 2), positive=1,
+    class_words={"benign": 0, "malignant": 1, "maligant": 1, "unknown": 2}, class_parts={}, class_numbers={2: 0, 4: 1, 3: 2},
+)
+
+
+def ingest_caller_schema(spark: SparkSession, base_dir: str, spec: Spec = TRIAGE) -> DataFrame:
+    """The first valid line per id under the caller's own features, value range and class words."""
+    return first_valid_lines(_files(spark, base_dir), _lines(spark, base_dir), spec)
 
 
 def duplicate_id_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from here, so a caller with a different labelled table can pass its own
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 # Canonical columns of a delivered file, in header order. A header cell named
@@ -64,7 +65,12 @@ METRICS = ("accuracy", "error_rate", "sensitivity", "specificity", "geometric_me
 
 @dataclass(frozen=True)
 class Spec:
-    """Names and value rules of a labelled sample table."""
+    """Names and value rules of a labelled sample table.
+
+    A delivered class cell is trimmed and lower-cased. It gives the label of the
+    class_words entry it equals, else of the class_parts entry it holds, else of
+    the class_numbers entry it is a plain number for.
+    """
 
     id: str = "sample_id"
     label: str = "label"
@@ -74,6 +80,19 @@ class Spec:
     classes: tuple[int, ...] = (BENIGN, MALIGNANT)
     positive: int = MALIGNANT
     extra: tuple[str, ...] = field(default_factory=tuple)
+    class_words: Mapping[str, int] = field(default_factory=lambda: {"benign": BENIGN})
+    class_parts: Mapping[str, int] = field(default_factory=lambda: {"malignant": MALIGNANT, "maligant": MALIGNANT})
+    class_numbers: Mapping[int, int] = field(default_factory=lambda: {BENIGN: BENIGN, MALIGNANT: MALIGNANT})
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The columns that a delivered file must have."""
+        return ("id", *self.features, "class")
+
+    @property
+    def sample_columns(self) -> list[str]:
+        """The columns of a clean sample."""
+        return ["id", *self.features, "label"]
 
 
 SAMPLES = Spec()

@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellvote.functions import cleaning as C
+from cellvote.operators import ingest as I
+from cellvote.plans.intake import TRIAGE
+from cellvote.spec import SAMPLES
 
 FEATURE_CASES = [
     ("3", 3), (" 3 ", 3), ("\t7\t", 7), ("3,5", 4), ("2.5", 2), ("3.5", 4), ("4.0", 4), ("10.5", 10),
@@ -30,15 +33,30 @@ def apply(spark, cases, fn):
     return [got[i] for i in range(len(cases))]
 
 
-@pytest.mark.parametrize("cases,fn", [(FEATURE_CASES, C.feature_value), (LABEL_CASES, C.label_value),
-                                      (ID_CASES, C.id_value)], ids=["feature", "label", "id"])
-def test_cleaning_rules(spark, cases, fn):
-    assert apply(spark, cases, fn) == [expected for _, expected in cases]
+def parsed(spark, cases, column, spec=SAMPLES):
+    """The cases as cells of one column, parsed the way delivered lines are; the other cells are empty."""
+    rows = [(i, [cell if c == column else None for c in spec.columns]) for i, (cell, _) in enumerate(cases)]
+    return I.parse_cells(spark.createDataFrame(rows, "i int, cells array<string>"), ["i"], spec)
 
 
-def test_feature_status_kinds(spark):
-    cases = [("3", "ok"), ("", "missing"), (None, "missing"), ("abc", "unparsable"), ("11", "out_of_range")]
-    assert apply(spark, cases, C.feature_status) == [k for _, k in cases]
+@pytest.mark.parametrize("cases,column", [(FEATURE_CASES, "bare_nuclei"), (LABEL_CASES, "class"), (ID_CASES, "id")])
+def test_cleaning_rules(spark, cases, column):
+    got = dict(parsed(spark, cases, column).select("i", f"val_{column}").collect())
+    assert [got[i] for i in range(len(cases))] == [expected for _, expected in cases]
+
+
+def test_kinds_of_failing_cells(spark):
+    cases = [("3", "ok"), (" ", None), (None, None), ("abc", "unparsable"), ("11", "out_of_range")]
+    found = I.cell_statuses(parsed(spark, cases, "mitoses")).where("canonical = 'mitoses'").collect()
+    assert sorted(r["kind"] for r in found) == sorted(kind for _, kind in cases if kind)  # lines without any text are blank
+
+
+def test_rules_of_another_schema(spark):
+    cells = [("0", 0), ("12,4", 12), ("12.5", 12), ("13", None), ("-0.5", 0), ("-1", None)]
+    classes = [("benign", 0), (" MALIGNANT ", 1), ("non-malignant", None), ("4.0", 1), ("3", 2), ("Unknown", 2), ("1", None)]
+    for cases, column in ((cells, "bland_chromatin"), (classes, "class")):
+        got = dict(parsed(spark, cases, column, TRIAGE).select("i", f"val_{column}").collect())
+        assert [got[i] for i in range(len(cases))] == [expected for _, expected in cases]
 
 
 def test_record_rules_truncate_and_match_words_exactly(spark):

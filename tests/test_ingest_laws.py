@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cellvote.operators import ingest as I
 from cellvote.plans import intake
 from cellvote.sources.tables import table
-from cellvote.spec import CANONICAL_COLUMNS
+from cellvote.spec import CANONICAL_COLUMNS, SAMPLES
 
 
 def rows(df):
@@ -43,3 +43,23 @@ def test_upsert_by_day_equals_whole_ingest_and_rerun_is_a_no_op(spark, data_dir)
     assert rows(upserted.select("id", "file_id")) == rows(whole)
     again = intake.merge_new_ids(upserted, upserted)
     assert again.count() == upserted.count()
+
+
+def test_caller_schema_needs_only_its_own_columns(spark, tmp_path):
+    # Made-up deliveries: file 1 lacks most features, file 2 holds cells that only the full schema rejects.
+    stamp = "2024-01-0{} 00:00:00"
+    files = [(1, "a.csv", ["id", "clump_thickness", "uni!", "bland_chromatin", "classtype"], None, stamp.format(2)),
+             (2, "b.TSV", ["bare_nuclei", "class", "Clump Thickness", "uniformity_cell_size", "bland_chromatin", "id"], None, stamp.format(1)),
+             (3, "c.csv", ["id", "class"], None, stamp.format(1))]
+    lines = [(1, 1, ["10", "0", "12", "3", "malignant"]), (1, 2, ["11", "1", "1", "1", "3"]), (1, 3, ["12", "1", "1", "13", "2"]),
+             (2, 1, ["?", "2", "5", "5", "5", "10"]), (2, 2, ["1", "non-malignant", "5", "5", "5", "11"]), (3, 1, ["10", "2"])]
+    files = spark.createDataFrame(files, "file_id bigint, path string, header array<string>, aliases map<string,string>, received string")
+    files = files.withColumn("received_at", F.col("received").cast("timestamp"))
+    lines = spark.createDataFrame(lines, "file_id bigint, line_no bigint, cells array<string>")
+    found = intake.first_valid_lines(files, lines, intake.TRIAGE)
+    assert found.columns == ["id", "file_id", "line_no", *intake.TRIAGE.features, "label"]
+    assert rows(found) == [(10, 2, 1, 5, 5, 5, 0), (11, 1, 2, 1, 1, 1, 2)]
+
+
+def test_built_in_schema_gives_the_usual_first_lines(spark, data_dir):
+    assert rows(intake.ingest_caller_schema(spark, data_dir, SAMPLES)) == rows(intake.dedup_keep_first(spark, data_dir))
