@@ -23,6 +23,8 @@ map-side instead of landing whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ from ..spec import (
 )
 
 CELLS = [f"cell_{i}" for i in range(12)]
-LOADABLE_LINE_FORMATS = DELIMITED_FORMATS + WORKBOOK_FORMATS
+LINE_FORMATS = ("delimited", "workbook")  # as ``with_format`` names them
 SAMPLE_COLUMNS = SAMPLES.sample_columns
 
 
@@ -147,9 +149,9 @@ def _all_resolved(spec: Spec = SAMPLES) -> Column:
     return cond
 
 
-def loadable_line_files(files: DataFrame, spec: Spec = SAMPLES) -> DataFrame:
-    """Delimited and workbook files that have every column of ``spec``."""
-    return file_positions(files, spec).where(F.col("format").isin("delimited", "workbook") & _all_resolved(spec))
+def loadable_line_files(files: DataFrame, spec: Spec = SAMPLES, formats: Sequence[str] = LINE_FORMATS) -> DataFrame:
+    """Files of these formats that have every column of ``spec``."""
+    return file_positions(files, spec).where(F.col("format").isin(*formats) & _all_resolved(spec))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -157,7 +159,8 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file_id", "line_no"])
 
 
-def resolved_lines(files: DataFrame, lines: DataFrame, copies: bool = False, spec: Spec = SAMPLES) -> DataFrame:
+def resolved_lines(files: DataFrame, lines: DataFrame, copies: bool = False, spec: Spec = SAMPLES,
+                   formats: Sequence[str] = LINE_FORMATS) -> DataFrame:
     """Lines of loadable files with ``cells``: the text of each column of ``spec``, in its order.
 
     ``copies`` keeps repeated copies of a line, which spares a shuffle of all cells
@@ -165,16 +168,17 @@ def resolved_lines(files: DataFrame, lines: DataFrame, copies: bool = False, spe
     ``cells`` of any length, or else in the columns CELLS.
     """
     places = F.array(*[F.col(f"pos_{c}") for c in spec.columns]).alias("places")
-    known = loadable_line_files(files, spec).select("file_id", "received_at", places)
+    known = loadable_line_files(files, spec, formats).select("file_id", "received_at", places)
     line = F.col("cells") if "cells" in lines.columns else F.array(*CELLS)
     whole = (lines if copies else distinct_lines(lines)).select("file_id", "line_no", line.alias("line"))
     cells = [F.get("line", F.get("places", F.lit(i))) for i in range(len(spec.columns))]
     return whole.join(known, "file_id").select("file_id", "line_no", "received_at", F.array(*cells).alias("cells"))
 
 
-def parsed_lines(files: DataFrame, lines: DataFrame, copies: bool = False, spec: Spec = SAMPLES) -> DataFrame:
+def parsed_lines(files: DataFrame, lines: DataFrame, copies: bool = False, spec: Spec = SAMPLES,
+                 formats: Sequence[str] = LINE_FORMATS) -> DataFrame:
     """Resolved lines of loadable files with every cell parsed (see ``parse_cells``)."""
-    return parse_cells(resolved_lines(files, lines, copies, spec), ["file_id", "line_no", "received_at"], spec)
+    return parse_cells(resolved_lines(files, lines, copies, spec, formats), ["file_id", "line_no", "received_at"], spec)
 
 
 def parse_cells(resolved: DataFrame, keep: list[str], spec: Spec = SAMPLES) -> DataFrame:
@@ -292,10 +296,10 @@ def records_to_samples(records: DataFrame, files: DataFrame) -> DataFrame:
     return typed.na.drop("any", subset=SAMPLE_COLUMNS)
 
 
-def first_per_id(rows: DataFrame, order: list[str], payload: list[str]) -> DataFrame:
-    """Per id, the row first by ``order``; a partial-aggregating min over a struct."""
-    best = rows.groupBy("id").agg(F.min(F.struct(*order, *payload)).alias("_first"))
-    return best.select("id", *[F.col(f"_first.{c}").alias(c) for c in order + payload])
+def first_per_id(rows: DataFrame, order: list[str], payload: list[str], key: Sequence[str] = ("id",)) -> DataFrame:
+    """Per ``key``, the row first by ``order``; a partial-aggregating min over a struct."""
+    best = rows.groupBy(*key).agg(F.min(F.struct(*order, *payload)).alias("_first"))
+    return best.select(*key, *[F.col(f"_first.{c}").alias(c) for c in order + payload])
 
 
 def ingest_rows(clean: DataFrame, records: DataFrame) -> DataFrame:
