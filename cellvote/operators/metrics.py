@@ -158,3 +158,10 @@ def metrics_with_auc(
         return counts.withColumn("auc", F.lit(None).cast("double"))
     area = auc(df, group, label, score, positive)
     return counts.join(area, list(group), "left")
+
+
+def metrics_or_empty(groups: DataFrame, df: DataFrame, group: Sequence[str]) -> DataFrame:
+    """``groups`` with counts, rates and AUC over their rows in ``df``; without any, all 0 but error_rate 1 and AUC 0.5."""
+    found = groups.join(confusion_counts(df, group), list(group), "left").join(auc(df, group), list(group), "left")
+    found = found.select(*groups.columns, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in COUNTS], F.coalesce("auc", F.lit(0.5)).alias("auc"))
+    return found.select(*groups.columns, *COUNTS, *rate_columns(), "auc")

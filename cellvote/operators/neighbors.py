@@ -1,20 +1,23 @@
 """Exact k-nearest-neighbour join, vote and class probabilities.
 
-Exact k-NN needs every (test, train) distance. The join is blocked so memory
-and shuffle stay bounded at any size:
-
-* test rows are hashed into T blocks and training rows into R blocks, each of
-  about ``block_rows`` rows (T and R come from per-group counts);
-* every test block meets every training block of its group through
-  ``cogroup(...).applyInPandas``: one task builds the distance matrix of one
-  block pair in NumPy and keeps each test row's local k best;
-* a window over the at most R * k candidates of a test row keeps its k best.
-
-Each test row is shipped R times and each training row T times, so the
-shuffle is O(n * n / block_rows) rows rather than O(n * n) pairs, and no task
-holds more than two blocks. Ties: squared distances are compared to a relative
-1e-12, so values equal up to floating-point noise count as equal, and then the lower training id wins. Training rows may carry
-a weight (bootstrap draws): a row of weight w counts as w neighbours.
+Comparing every test row with every training row is quadratic, so rows are cut
+into cells of neighbouring positions in feature space, and most cells are never
+compared:
+
+* a search tree, fitted on a bounded sample of training rows, gives each row its
+  cell; a group uses as many levels of it as its size asks for;
+* every test row first searches its own cell. Its k-th distance there is as far
+  as the true neighbours can be;
+* it then visits only the cells whose bounding box begins within that distance,
+  and a window keeps the k best of all.
+
+Each of the two searches is blocked: a cell's test rows and training rows are
+hashed into blocks of about ``block_rows`` rows, and one
+``cogroup(...).applyInPandas`` call compares one pair of blocks with NumPy. So no
+task holds more than two blocks, however many rows are equal. Ties: squared
+distances are compared to a relative 1e-12, so values equal up to floating-point
+noise count as equal, and then the lower training id wins. Training rows may
+carry a weight (bootstrap draws): a row of weight w counts as w neighbours.
 """
 
 from __future__ import annotations
@@ -24,11 +27,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.hashing import seeded_hash
+from ..session import materialize
 from ..spec import MALIGNANT
 
 # Significant bits kept when comparing squared distances: a relative 1e-12.
@@ -48,26 +52,47 @@ def _tie_key(d2: np.ndarray) -> np.ndarray:
     return np.ldexp(np.round(np.ldexp(fraction, TIE_BITS)), exponent - TIE_BITS)
 
 
-def _nearest(dkey: np.ndarray, take: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, column) of each row's ``take`` smallest finite keys, lower column first on ties.
+def _squared_distances(a: np.ndarray, b: np.ndarray, inv: np.ndarray | None, rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
+    """Exact squared distances of row pairs, added up feature by feature."""
+    out = np.zeros(len(rows))
+    for j in range(a.shape[1]):
+        diff = a[rows, j] - b[cols, j]
+        if inv is not None:
+            diff *= inv[rows, j]
+        out += diff * diff
+    return out
 
-    Selects the k-th smallest key per row with a partial partition, keeps the
-    keys up to it (all ties included), and sorts only those candidates.
+
+def _nearest(a: np.ndarray, b: np.ndarray, inv: np.ndarray | None, take: int, banned: np.ndarray | None):
+    """(row of a, row of b, squared distance, tie key) of each row's ``take`` nearest, lower rows of b first on ties.
+
+    A matrix product gives all distances up to a small error. Only pairs that
+    can be among the nearest despite it are computed exactly and sorted.
     """
-    n_rows, n_cols = dkey.shape
-    if take < n_cols:
-        kth = np.partition(dkey, take - 1, axis=1)[:, take - 1]
-        mask = (dkey <= kth[:, None]) & np.isfinite(dkey)
+    centre = b.mean(axis=0)
+    x, y = a - centre, b - centre
+    scale = np.ones_like(x) if inv is None else inv * inv
+    near, far = (scale * x * x).sum(axis=1), scale @ (y * y).T if inv is not None else (y * y).sum(axis=1)[None, :]
+    rough = (scale * x) @ y.T
+    rough *= -2
+    rough += far
+    rough += near[:, None]
+    if banned is not None:
+        rough[banned] = np.inf
+    error = 1e-12 * (near + np.max(far, axis=1))
+    if take < b.shape[0]:
+        kth = np.partition(rough, take - 1, axis=1)[:, take - 1]
+        rows, cols = np.nonzero((rough <= (kth * (1 + 1e-11) + 2 * error)[:, None]) & np.isfinite(rough))
     else:
-        mask = np.isfinite(dkey)
-    rows, cols = np.nonzero(mask)
-    order = np.lexsort((cols, dkey[rows, cols], rows))
-    rows, cols = rows[order], cols[order]
+        rows, cols = np.nonzero(np.isfinite(rough))
+    d2 = _squared_distances(a, b, inv, rows, cols)
+    key = _tie_key(d2)
+    order = np.lexsort((cols, key, rows))
+    rows, cols, d2, key = rows[order], cols[order], d2[order], key[order]
     starts = np.r_[0, np.flatnonzero(np.diff(rows)) + 1] if len(rows) else np.zeros(0, dtype=np.int64)
-    sizes = np.diff(np.r_[starts, len(rows)])
-    rank = np.arange(len(rows)) - np.repeat(starts, sizes)
+    rank = np.arange(len(rows)) - np.repeat(starts, np.diff(np.r_[starts, len(rows)]))
     keep = rank < take
-    return rows[keep], cols[keep]
+    return rows[keep], cols[keep], d2[keep], key[keep]
 
 
 KERNEL_LISTS = ["neighbor_id", "neighbor_label", "weight", "d2", "dkey"]
@@ -81,7 +106,7 @@ def _object_column(parts: list[np.ndarray]) -> np.ndarray:
     return col
 
 
-def _kernel(k: int, exclude_self: bool, has_inv: bool, group: Sequence[str]):
+def _kernel(k: int, exclude_self: bool, has_inv: bool, timed: bool, group: Sequence[str]):
     """Block-pair task: each test row's local k best as parallel lists, one output row per test row.
 
     Emitting lists keeps the output at most one row per test row whatever k
@@ -97,18 +122,13 @@ def _kernel(k: int, exclude_self: bool, has_inv: bool, group: Sequence[str]):
         a = np.stack(test["features"].to_numpy()).astype(np.float64)
         b = np.stack(train["features"].to_numpy()).astype(np.float64)
         inv = np.stack(test["inv_range"].to_numpy()).astype(np.float64) if has_inv else None
-        d2 = np.zeros((a.shape[0], b.shape[0]), dtype=np.float64)
-        for j in range(a.shape[1]):
-            diff = a[:, j][:, None] - b[:, j][None, :]
-            if inv is not None:
-                diff = diff * inv[:, j][:, None]
-            d2 += diff * diff
-        dkey = _tie_key(d2)
         tid = test["test_id"].to_numpy()
         rid = train["train_id"].to_numpy()
-        if exclude_self:
-            dkey = np.where(tid[:, None] == rid[None, :], np.inf, dkey)
-        rows, picks = _nearest(dkey, min(k, b.shape[0]))
+        banned = tid[:, None] == rid[None, :] if exclude_self else None
+        if timed:
+            late = train["since"].to_numpy()[None, :] >= test["until"].to_numpy()[:, None]
+            banned = late if banned is None else banned | late
+        rows, picks, d2, dkey = _nearest(a, b, inv, min(k, b.shape[0]), banned)
         if len(rows) == 0:
             return empty
         cuts = np.flatnonzero(np.diff(rows)) + 1
@@ -117,8 +137,8 @@ def _kernel(k: int, exclude_self: bool, has_inv: bool, group: Sequence[str]):
             "neighbor_id": rid[picks],
             "neighbor_label": train["label"].to_numpy()[picks],
             "weight": train["weight"].to_numpy()[picks],
-            "d2": d2[rows, picks],
-            "dkey": dkey[rows, picks],
+            "d2": d2,
+            "dkey": dkey,
         }
         out = {g: np.repeat(test[g].to_numpy()[:1], len(owners)) for g in group}
         out["test_id"] = tid[owners]
@@ -129,60 +149,30 @@ def _kernel(k: int, exclude_self: bool, has_inv: bool, group: Sequence[str]):
     return run
 
 
-def train_cols_out(group: Sequence[str]) -> list[str]:
-    return [*group, "train_id", "label", "features", "weight"]
-
+def _columns(df: DataFrame, group: Sequence[str], needed: Sequence[str], optional: Sequence[str]) -> list[str]:
+    return [*group, *needed, *[c for c in optional if c in df.columns]]
 
-def test_cols_out(group: Sequence[str], has_inv: bool) -> list[str]:
-    return [*group, "test_id", "features"] + (["inv_range"] if has_inv else [])
 
-
-def knn_join(
-    train: DataFrame,
-    test: DataFrame,
-    k: int,
-    group: Sequence[str] = (),
-    exclude_self: bool = False,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-) -> DataFrame:
-    """The k nearest training rows of every test row, within matching groups.
-
-    train: group..., train_id, label, features array<double>, optional weight.
-    test:  group..., test_id, features array<double>, optional inv_range
-           (per-feature multipliers applied to the differences, for per-row
-           scaling such as leave-one-out).
-    Returns group..., test_id, rank (1-based), neighbor_id, neighbor_label,
-    weight, votes (neighbours this row counts for), distance.
-    """
-    if k <= 0:
-        raise ValueError("k must be positive")
-    group = list(group)
-    if "weight" not in train.columns:
-        train = train.withColumn("weight", F.lit(1).cast("long"))
-    has_inv = "inv_range" in test.columns
+def _blocked_search(train: DataFrame, test: DataFrame, k: int, group: list[str], exclude_self: bool, block_rows: int) -> DataFrame:
+    """Each test row's k best of every training block of its group: group..., test_id and the kernel's values."""
+    has_inv, timed = "inv_range" in test.columns, "until" in test.columns
+    train_columns = _columns(train, group, ["train_id", "label", "features", "weight"], ["since"])
+    test_columns = _columns(test, group, ["test_id", "features"], ["inv_range", "until"])
     # Block counts per group are aggregates with one row per group, joined
     # back inside the plan (no driver round trip); groups missing a side
     # drop out here, as they have no pairs.
-    on = group or ["_all"]
-    te0 = test.withColumn("_all", F.lit(0)) if not group else test
-    tr0 = train.withColumn("_all", F.lit(0)) if not group else train
-    sizes = _block_counts(te0, on, block_rows, "_ntb").join(_block_counts(tr0, on, block_rows, "_nrb"), on)
-    if not group:
+    sizes = _block_counts(test, group, block_rows, "_ntb").join(_block_counts(train, group, block_rows, "_nrb"), group)
+    if group == ["_all"]:
         sizes = F.broadcast(sizes)  # one row; its constant key would otherwise make a cartesian product
     # Fresh aliases give each side its own attributes, so both may come from one DataFrame.
-    train_cols = [*[F.col(g).cast(test.schema[g].dataType).alias(g) for g in group], F.col("train_id").alias("train_id"),
-                  F.col("label").cast("int").alias("label"), F.col("features").alias("features"),
-                  F.col("weight").cast("long").alias("weight")]
-    test_cols = [*[F.col(g).alias(g) for g in group], F.col("test_id").alias("test_id"),
-                 F.col("features").alias("features")] + ([F.col("inv_range").alias("inv_range")] if has_inv else [])
-    extra = [] if group else [F.lit(0).alias("_all")]
-    tr = tr0.select(*train_cols, *extra).join(sizes, on).select(
-        *train_cols_out(group),
+    types = {**{g: test.schema[g].dataType for g in group}, "label": T.IntegerType(), "weight": T.LongType()}
+    tr = train.select(*[(F.col(c).cast(types[c]) if c in types else F.col(c)).alias(c) for c in train_columns]).join(sizes, group).select(
+        *train_columns,
         F.pmod(F.xxhash64("train_id"), F.col("_nrb")).cast("int").alias("_rb"),
         F.explode(F.sequence(F.lit(0), F.col("_ntb") - 1)).alias("_tb"),
     )
-    te = te0.select(*test_cols, *extra).join(sizes, on).select(
-        *test_cols_out(group, has_inv),
+    te = test.select(*[F.col(c).alias(c) for c in test_columns]).join(sizes, group).select(
+        *test_columns,
         F.pmod(F.xxhash64("test_id"), F.col("_ntb")).cast("int").alias("_tb"),
         F.explode(F.sequence(F.lit(0), F.col("_nrb") - 1)).alias("_rb"),
     )
@@ -204,22 +194,133 @@ def knn_join(
     parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     te, tr = te.repartition(parts, *keys), tr.repartition(parts, *keys)
     lists = te.groupBy(*keys).cogroup(tr.groupBy(*keys)).applyInPandas(
-        _kernel(k, exclude_self, has_inv, group), T.StructType(schema_fields)
+        _kernel(k, exclude_self, has_inv, timed, group), T.StructType(schema_fields)
     )
-    local = lists.select(*group, "test_id", F.inline(F.arrays_zip(*KERNEL_LISTS)))
+    return lists.select(*group, "test_id", F.inline(F.arrays_zip(*KERNEL_LISTS)))
+
+
+def _within_k(local: DataFrame, k: int, group: list[str]) -> DataFrame:
+    """Ranks the candidates of each test row and keeps the first k, counted by weight."""
     order = Window.partitionBy(*group, "test_id").orderBy("dkey", "neighbor_id")
-    ranked = local.select(
+    return local.select(
         "*",
         F.row_number().over(order).alias("rank"),
         F.coalesce(F.sum("weight").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
     ).where(F.col("_before") < k)
-    return ranked.select(
+
+
+class SearchTree:
+    """Halves the space again and again, each time across the widest feature, at the median of a sample."""
+
+    def __init__(self, sample: np.ndarray, levels: int):
+        self.levels, self.axis, self.cut = levels, np.zeros(1 << levels, dtype=int), np.zeros(1 << levels)
+        parts = {1: sample}
+        for node in range(1, 1 << levels):
+            part = parts.pop(node)
+            if len(part):
+                axis = int(part.var(axis=0).argmax())
+                low, middle = part[:, axis].min(), np.median(part[:, axis])
+                # Where the upper half is all one value, the cut lies below it.
+                self.axis[node], self.cut[node] = axis, middle if middle < part[:, axis].max() else (low + middle) / 2
+            right = part[:, self.axis[node]] > self.cut[node]
+            parts[2 * node], parts[2 * node + 1] = part[~right], part[right]
+
+    def cell(self, features: Column, levels: Column) -> Column:
+        """The node that ``features`` reach after so many ``levels``."""
+        axis, cut = F.array(*[F.lit(int(i)) for i in self.axis]), F.array(*[F.lit(float(c)) for c in self.cut])
+        leaf = F.aggregate(F.sequence(F.lit(1), F.lit(self.levels)), F.lit(1), lambda node, _: node * 2 + (
+            F.get(features, F.get(axis, node)) > F.get(cut, node)).cast("int"))
+        return F.call_function("shiftright", leaf, F.lit(self.levels) - levels)
+
+
+MAX_LEVELS = 10
+TREE_SAMPLE = 20_000  # training rows that place the cuts; results don't depend on them
+
+
+def _boxes(train: DataFrame, group: list[str]) -> DataFrame:
+    """Per group, ``boxes``: each cell's lowest and highest value of every feature."""
+    sides = train.select(*group, "_cell", F.posexplode("features").alias("_j", "_x")).groupBy(*group, "_cell", "_j").agg(
+        F.min("_x").alias("low"), F.max("_x").alias("high"))
+    cells = sides.groupBy(*group, "_cell").agg(F.sort_array(F.collect_list(F.struct("_j", "low", "high"))).alias("sides"))
+    box = F.struct(F.col("_cell").alias("cell"), F.col("sides.low").alias("low"), F.col("sides.high").alias("high"))
+    return cells.groupBy(*group).agg(F.collect_list(box).alias("boxes"))
+
+
+def knn_join(
+    train: DataFrame,
+    test: DataFrame,
+    k: int,
+    group: Sequence[str] = (),
+    exclude_self: bool = False,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """The k nearest training rows of every test row, within matching groups.
+
+    train: group..., train_id, label, features array<double>, optional weight.
+    test:  group..., test_id, features array<double>, optional inv_range
+           (per-feature multipliers applied to the differences, for per-row
+           scaling such as leave-one-out).
+    With ``since`` in train and ``until`` in test, a test row has only training
+    rows with since < until as neighbours; so rows of all times share one search.
+    Returns group..., test_id, rank (1-based), neighbor_id, neighbor_label,
+    weight, votes (neighbours this row counts for), distance.
+    """
+    if k <= 0:
+        raise ValueError("k must be positive")
+    group = list(group)
+    if "weight" not in train.columns:
+        train = train.withColumn("weight", F.lit(1).cast("long"))
+    found = _pruned_search(train, test, k, group, exclude_self, block_rows)
+    return _within_k(found, k, group).select(
         *group, "test_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "neighbor_label", "weight",
         F.least(F.col("weight"), F.lit(k) - F.col("_before")).cast("long").alias("votes"),
         F.sqrt("d2").alias("distance"),
     )
 
 
+def _pruned_search(train: DataFrame, test: DataFrame, k: int, group: list[str], exclude_self: bool, block_rows: int) -> DataFrame:
+    """Candidates that hold each test row's k nearest: from its own cell, then from the cells it can't rule out."""
+    on = group or ["_all"]
+    if not group:
+        train, test = train.withColumn("_all", F.lit(0)), test.withColumn("_all", F.lit(0))
+    train = materialize(train.select(*[F.col(g).cast(test.schema[g].dataType).alias(g) for g in on],
+                                     *_columns(train, [], ["train_id", "label", "features", "weight"], ["since"])))
+    sizes = train.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
+    largest, total = sizes.agg(F.max("_n"), F.sum("_n")).first()
+    levels = min(MAX_LEVELS, math.ceil(math.log2(max(1, (largest or 0) / block_rows))))
+    if levels < 2:
+        return _blocked_search(train, test, k, on, exclude_self, block_rows).drop("_all")
+    rows = train.select("features").sample(min(1.0, TREE_SAMPLE / total), seed=1).limit(2 * TREE_SAMPLE).toPandas()
+    tree = SearchTree(np.stack(rows["features"].to_numpy()) if len(rows) else np.zeros((0, 1)), levels)
+    depth = F.least(F.lit(levels), F.greatest(F.lit(0), F.ceil(F.log2(F.col("_n") / block_rows)))).cast("int")
+    sizes = sizes.select(*on, depth.alias("_depth"))
+
+    def with_cells(rows: DataFrame) -> DataFrame:
+        return rows.join(sizes, on).withColumn("_cell", tree.cell(F.col("features"), F.col("_depth"))).drop("_depth")
+
+    train, test = materialize(with_cells(train)), materialize(with_cells(test))
+    own = materialize(_blocked_search(train, test, k, [*on, "_cell"], exclude_self, block_rows))
+
+    reach = _within_k(own, k, on).groupBy(*on, "test_id").agg(F.when(F.sum("weight") >= k, F.max("d2")).alias("_reach"))
+    inside = test.join(reach, [*on, "test_id"], "left").join(_boxes(train, on), on)
+
+    def begins(box: Column) -> Column:
+        """Squared distance from the test row to the nearest point of a box."""
+        total = F.lit(0.0)
+        for j in range(len(rows["features"].iloc[0])):
+            x = F.get("features", F.lit(j))
+            gap = F.greatest(F.lit(0.0), F.get(box["low"], F.lit(j)) - x, x - F.get(box["high"], F.lit(j)))
+            total = total + F.pow(gap * F.get("inv_range", F.lit(j)) if "inv_range" in test.columns else gap, F.lit(2.0))
+        return total
+
+    # A little more than the reach, as both sides carry rounding errors. Without k neighbours so far, any cell will do.
+    open_boxes = F.filter("boxes", lambda box: (box["cell"] != F.col("_cell")) & (
+        F.col("_reach").isNull() | (begins(box) <= F.col("_reach") * (1 + 1e-9))))
+    visits = materialize(inside.select(*[c for c in test.columns if c != "_cell"], F.explode(F.transform(open_boxes, lambda box: box["cell"])).alias("_cell")))
+    others = _blocked_search(train, visits, k, [*on, "_cell"], exclude_self, block_rows)
+    return own.unionByName(others).drop("_cell", *[c for c in ("_all",) if c not in group])
+
+
 def vote(neighbors: DataFrame, k: int, group: Sequence[str] = (), seed: int = 0,
          positive: int = MALIGNANT) -> DataFrame:
     """Majority label of each test row's neighbours, and the positive-class score.

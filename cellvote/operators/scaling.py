@@ -45,11 +45,10 @@ def apply(
     name: str = "features",
 ) -> DataFrame:
     """Adds ``name``: the scaled feature vector, using the parameters of the row's group."""
-    if not group:
-        df, params, group = df.withColumn("_all", F.lit(0)), params.withColumn("_all", F.lit(0)), ["_all"]
-    joined = df.join(F.broadcast(params), list(group))
+    # One row is always broadcast; a table with a row per group may be long, so there the join is Spark's choice.
+    joined = df.join(params, list(group)) if group else df.crossJoin(F.broadcast(params))
     vec = F.array(*[scaled(F.col(f), F.col(f"min_{f}"), F.col(f"max_{f}")) for f in features])
-    drop = [c for f in features for c in (f"min_{f}", f"max_{f}")] + ["_all"]
+    drop = [c for f in features for c in (f"min_{f}", f"max_{f}")]
     return joined.withColumn(name, vec).drop(*drop)
 
 

@@ -7,13 +7,16 @@ cohort hold-out evaluation, nested k selection and intake scoring.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import utc_date
+from ..operators import ingest as I
 from ..operators import metrics as M
 from ..operators import neighbors as N
 from ..operators import scaling as S
 from ..operators import splits as SP
+from ..session import materialize
 from ..sources.tables import table, usable, with_features
 from ..spec import FEATURES, MALIGNANT
 from . import intake
@@ -206,6 +209,82 @@ def cohort_holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("cohort", *M.COUNTS, *M.RATES, "auc")
 
 
+def evaluate_each(samples: DataFrame, group: str, k: int = 3, test_size: float = 0.3, seed: int = 42) -> DataFrame:
+    """One holdout evaluation for every ``group``, scaled by and searched in the group's own training rows only.
+
+    ``samples`` (``group``, sample_id, label, the features) may hold any number
+    of groups, from a single row to most of the table: small ones share tasks and
+    large ones are searched in blocks. Returns ``group``, n_samples, n_test, counts and metrics.
+    """
+    split = materialize(SP.holdout_per_group(samples, [group], test_size, seed))
+    scaled = S.apply(split, S.fit(split.where("not is_test"), [group]), [group])
+    test = scaled.where("is_test")
+    votes = N.vote(N.knn_join(_train(scaled.where("not is_test"), [group]), _test(test, [group]), k, group=[group]), k, [group])
+    scored = test.select(group, F.col("sample_id").alias("test_id"), "label").join(votes, [group, "test_id"])
+    sizes = split.groupBy(group).agg(F.max("n_samples").alias("n_samples"), F.count_if("is_test").alias("n_test"))
+    return M.metrics_or_empty(sizes, scored, [group])
+
+
+def evaluate_delivered_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well 3-NN does within each delivered file alone: clean the file, hold out 30% and score them."""
+    rows = intake.ingest_tagged(spark, base_dir, copies=True)
+    samples = I.first_per_id(rows, ["source_order"], [*FEATURES, "label"], key=("file_id", "id")).withColumnRenamed("id", "sample_id")
+    formats = I.with_format(table(spark, base_dir, "source_files")).select("file_id", F.col("ext").alias("format"))
+    found = evaluate_each(samples.drop("source_order"), "file_id").join(formats, "file_id")
+    return found.select("file_id", "format", "n_samples", "n_test", *M.COUNTS, *M.RATES, "auc")
+
+
+def backtest_months(samples: DataFrame, k: int = 3) -> DataFrame:
+    """For each UTC month of entered_at, k-NN trained on all earlier months' samples and tested on its own.
+
+    All months share one search: training rows are sent out once, unscaled, and a
+    test row brings the ranges of its month's training side and the month it may
+    look back from. Months with fewer than ``k`` training rows are left out.
+    """
+    month = F.trunc(utc_date("entered_at"), "month")
+    rows = with_features(samples.withColumn("month", month)).withColumn("since", F.unix_date("month"))
+    per_month = S.fit(rows, ["month"]).join(rows.groupBy("month").agg(F.count(F.lit(1)).alias("n_test")), "month")
+    earlier = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)  # over one row per month
+    spans = [F.max(f"max_{f}").over(earlier) - F.min(f"min_{f}").over(earlier) for f in FEATURES]
+    inverse = F.transform(F.array(*spans), lambda span: F.when(span > 0, 1 / span).otherwise(F.lit(0.0)))
+    months = materialize(per_month.select("month", F.sum("n_test").over(earlier).alias("n_train"), "n_test", inverse.alias("inv_range")).where(F.col("n_train") >= k))
+
+    test = rows.join(months.select("month", "inv_range"), "month")
+    votes = N.vote(N.knn_join(rows.select(F.col("sample_id").alias("train_id"), "label", "features", "since"),
+                              test.select(F.col("sample_id").alias("test_id"), "features", "inv_range", F.col("since").alias("until")), k), k)
+    scored = test.select("month", F.col("sample_id").alias("test_id"), "label").join(votes, "test_id")
+    return M.metrics_or_empty(months.drop("inv_range"), scored, ["month"])
+
+
+def monthly_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well 3-NN would have done each month, knowing only the samples reviewed before it."""
+    return backtest_months(usable(spark, base_dir))
+
+
+def feature_ablation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy of the baseline classifier with all features and without each one in turn.
+
+    One search answers all ten questions: a test row asks once per feature set,
+    with a weight of 0 for the feature left out, of the same training rows.
+    """
+    scaled = _baseline_scaled(spark, base_dir)
+    test = scaled.where(F.col("cohort") != BASELINE)
+    sets = F.array(*[F.struct(F.lit(out).alias("dropped"), F.array(*[F.lit(float(f != out)) for f in FEATURES]).alias("inv_range"))
+                     for out in ("none", *FEATURES)])
+    asked = test.select("sample_id", "label", "features", F.inline(sets))
+    asked = materialize(asked.withColumn("test_id", F.concat_ws(":", "sample_id", "dropped")))
+    nn = N.knn_join(_train(scaled.where(F.col("cohort") == BASELINE)), asked.select("test_id", "features", "inv_range"), 3)
+    voted = asked.select("test_id", "sample_id", "label", "dropped").join(N.vote(nn, 3), "test_id")
+    # A sample's ten predictions side by side: the one with all features is what the others are compared with.
+    same = voted.groupBy("sample_id", "label").agg(
+        F.max(F.when(F.col("dropped") == "none", F.col("prediction"))).alias("usual"),
+        F.collect_list(F.struct("dropped", "prediction")).alias("sets")).select("label", "usual", F.inline("sets"))
+    return same.groupBy("dropped").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == F.col("label")).alias("correct"),
+        F.count_if(F.col("prediction") != F.col("usual")).alias("changed"),
+    ).select("dropped", "n", "correct", (F.col("correct") / F.col("n")).alias("accuracy"), "changed")
+
+
 def knn_score_intake(spark: SparkSession, base_dir: str) -> DataFrame:
     """5-NN scores of freshly ingested samples against all reviewed samples, flagging disagreement."""
     train_rows = usable(spark, base_dir)
@@ -330,8 +409,6 @@ def nested_cv_k_selection(spark: SparkSession, base_dir: str, ks=(1, 3, 5, 7, 9)
 def _truncate_to_k(nn: DataFrame, k) -> DataFrame:
     """Keeps the neighbours within the first k (by weight) of a max(k) search; recounts votes."""
     before = F.col("_cum") - F.col("weight")
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*[c for c in nn.columns if c in ("run_id", "fold", "k", "chosen_k")], "test_id").orderBy("rank")
     nn = nn.withColumn("_cum", F.sum("weight").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return nn.where(before < k).withColumn("votes", F.least(F.col("weight"), k - before))

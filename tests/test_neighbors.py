@@ -109,3 +109,33 @@ def test_grouped_join_with_differently_typed_group_columns(spark, points):
         for r in sorted((r for r in got if r["fold"] == fold), key=lambda r: (r["test_id"], r["rank"])):
             by_test.setdefault(r["test_id"], []).append((r["neighbor_id"], r["neighbor_label"], r["votes"]))
         assert by_test == expected
+
+
+def test_pruned_search_skips_far_cells_and_stays_exact(spark):
+    rng = np.random.default_rng(3)
+    # Two crowded spots with many equal rows, and scattered rows around them, in two groups of different sizes.
+    spots = np.concatenate([rng.integers(0, 3, (900, 4)), rng.integers(7, 10, (500, 4)), rng.integers(0, 10, (400, 4))]) / 9
+    train = [("a" if i % 5 else "b", i, 2 + 2 * (i % 2), spots[i].tolist(), 1 + i % 3 // 2) for i in range(len(spots))]
+    test = [("a" if i % 4 else "b", i, (spots[i] + rng.choice([0, 1e-3])).tolist()) for i in range(0, len(spots), 9)]
+    tr = spark.createDataFrame(train, "side string, train_id long, label int, features array<double>, weight long")
+    te = spark.createDataFrame(test, "side string, test_id long, features array<double>")
+    found = {}
+    for r in N.knn_join(tr, te, 5, group=["side"], exclude_self=True, block_rows=64).orderBy("test_id", "rank").collect():
+        found.setdefault((r["side"], r["test_id"]), []).append((r["neighbor_id"], r["neighbor_label"], r["votes"]))
+    for side in "ab":
+        expected = brute_force([t[1:] for t in train if t[0] == side], [t[1:] for t in test if t[0] == side], 5, exclude_self=True)
+        assert {t: v for (s, t), v in found.items() if s == side} == expected
+    candidates = N._pruned_search(tr.where("side = 'a'"), te.where("side = 'a'"), 5, ["side"], False, 64)
+    whole = N._blocked_search(tr.where("side = 'a'"), te.where("side = 'a'"), 5, ["side"], False, 64)
+    assert candidates.count() < whole.count() / 2
+
+
+def test_rough_distances_lose_no_neighbour():
+    rng = np.random.default_rng(4)
+    b = np.concatenate([rng.normal(size=(300, 3)), np.full((50, 3), 1e6), 1e6 + rng.normal(size=(50, 3)) * 1e-6])
+    a, inv = b[::7] + rng.choice([0, 1e-9], size=(len(b[::7]), 3)), rng.choice([0, 0.5, 2], size=(len(b[::7]), 3))
+    for scale in (None, inv):
+        exact = ((((a[:, None] - b[None]) * (1 if scale is None else scale[:, None])) ** 2).sum(axis=2))
+        rows, cols, d2, _ = N._nearest(a, b, scale, 4, None)
+        assert np.allclose(d2.reshape(-1, 4), np.sort(exact, axis=1)[:, :4], rtol=1e-9, atol=0)
+        assert np.allclose(exact[rows, cols], d2, rtol=1e-12, atol=0)
