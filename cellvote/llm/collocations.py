@@ -33,9 +33,10 @@ LONGEST = 3  # words in a phrase
 # A-Z are lower-cased, a tab separates words like a space, and these end a piece of text.
 PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + b"\t.,;:!?\x0b\x0c\r", string.ascii_lowercase.encode() + b" " + b"\n" * 9)
 GROUP_BYTES = 4_000_000  # text handled at once
+WAITING = 16_000_000  # hashes added up in a task before they are handed on
 FILTER_BITS = 27
 CELL = 1 << 15  # filter bits in one row
-TRIE_PHRASES = 2_000_000
+TRIE_PHRASES = 1_000_000
 
 
 @dataclass
@@ -119,7 +120,7 @@ def _frequent_hashes(texts: DataFrame, sizes: tuple[int, ...], least: int, known
 
         for words in _groups(batches):
             waiting += [(_fitting(words, shared.value, size)[1] >> np.uint64(32)).astype(np.uint32) for size in sizes]
-            if sum(map(len, waiting)) > GROUP_BYTES:
+            if sum(map(len, waiting)) > WAITING:
                 yield counted()
         if waiting:
             yield counted()
@@ -201,14 +202,14 @@ class Trie:
 
 def _counts(texts: DataFrame, phrases: pa.Table) -> DataFrame:
     """(number, n) from each task: how often the phrases (lang, phrase, number) occur in it."""
-    split = pc.split_pattern(phrases["phrase"].combine_chunks().cast(pa.large_binary()), b" ")
-    sizes = pc.list_value_length(split).to_numpy()
-    words, langs = split.flatten().unique(), phrases["lang"].unique()
-    paths = np.full((len(phrases), 1 + LONGEST), -1, dtype=np.int64)
+    split = pc.split_pattern(phrases["phrase"], b" ").combine_chunks()
+    langs, words = phrases["lang"].unique(), split.flatten().dictionary_encode()
+    paths = np.full((len(phrases), 1 + LONGEST), -1, dtype=np.int32)
     paths[:, 0] = pc.index_in(phrases["lang"], langs).to_numpy()  # a phrase's path starts with its language
-    paths[:, 1:][np.arange(LONGEST) < sizes[:, None]] = pc.index_in(split.flatten(), words).to_numpy()
-    trie = Trie(paths, max(len(words), len(langs)))
-    shared = texts.sparkSession.sparkContext.broadcast((trie, words, langs.to_pylist(), phrases["number"].to_numpy()))
+    paths[:, 1:][np.arange(LONGEST) < pc.list_value_length(split).to_numpy()[:, None]] = words.indices.to_numpy()
+    known, numbers = words.dictionary.cast(pa.large_binary()), phrases["number"].to_numpy()
+    del split, words, phrases
+    shared = texts.sparkSession.sparkContext.broadcast((Trie(paths, max(len(known), len(langs))), known, langs.to_pylist(), numbers))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, known, langs, numbers = shared.value
@@ -241,7 +242,7 @@ def count_phrases(docs: DataFrame, least: int = 10, text: str = "text", lang: st
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     frequent = _frequent_hashes(texts, (1, 2), least)
     frequent = _frequent_hashes(texts, (3,), least, frequent)
-    named = positions(_candidates(texts, frequent), ["lang", "phrase"], name="number")
+    named = positions(materialize(_candidates(texts, frequent)), ["lang", "phrase"], name="number")
     counted = texts.sparkSession.createDataFrame([], "number bigint, n bigint")
     for start in range(0, named.count(), trie_phrases):
         part = named.where(F.col("number").between(start, start + trie_phrases - 1)).toArrow()
