@@ -15,6 +15,7 @@ import base64
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -31,8 +32,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # each chunk can be encoded (and remembered) alone. U+001C to U+001F are white space to ``re`` but not to ``regex``.
 _CHUNKS = re.compile("[^\\S\x1c-\x1f]*[\\S\x1c-\x1f]+|[^\\S\x1c-\x1f]+")
 
-REMEMBERED = 1_000_000  # chunks kept per Python worker
-REMEMBERED_PAIRS = 2_000_000
+# What a Python worker keeps between batches, about 50 MB each; it lives on when its task has ended.
+REMEMBERED = 250_000  # chunks
+REMEMBERED_PAIRS = 500_000
 REMEMBERED_LENGTH = 40  # longer chunks are rare and are encoded anew
 GROUP_CHARS = 4_000_000  # texts encoded together
 
@@ -57,7 +59,8 @@ class Vocabulary:
         #: per state, the tokens that can end there and their lengths, longest first
         self.endings: list[list[tuple[int, int]]] = [[]]
         self.moves: dict[int, int] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        #: whether two tokens stay apart, by left << 32 | right
+        self.pairs: dict[int, bool] = {}
         self._known: dict[str, bytes] = {}
 
     @classmethod
@@ -188,10 +191,10 @@ class PrefixTable:
             for token, length in endings[state]:
                 if length > end:
                     break
-                pair = (last[end - length], token)
-                fits = pairs.get(pair)
+                left = last[end - length]
+                fits = pairs.get(left << 32 | token)
                 if fits is None:
-                    fits = pairs[pair] = v.fits(*pair)
+                    fits = pairs[left << 32 | token] = v.fits(left, token)
                 if fits:
                     break
             last.append(token)
@@ -244,28 +247,41 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def encode(docs: DataFrame, vocabulary: str, text: str = "text", out: str = "tokens") -> DataFrame:
+def _token_ids(texts: pa.Array, vocabulary: str) -> pa.Array:
+    pa.default_memory_pool().release_unused()  # else idle workers keep the memory of earlier batches
+    v, parts, group, size = _vocabulary(vocabulary), [], [], 0
+    for i, t in enumerate(texts):
+        group.append(t.as_py() or "")
+        size += len(group[-1])
+        if size >= GROUP_CHARS or i == len(texts) - 1:
+            packed = v.encode_all(group)
+            ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
+            parts.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), dtype=np.int32)))
+            group, size = [], 0
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+
+def encode(docs: DataFrame, vocabulary: str, text: str = "text", out: str = "tokens", release: bool = False) -> DataFrame:
     """``docs`` with ``out``: the token ids (array<int>) of each whole text; null and empty texts give an empty array.
 
     ``vocabulary`` is the path of a rank file that every executor can read.
-    Other columns are kept; an existing column named ``out`` is replaced.
+    Other columns are kept; an existing column named ``out`` is replaced. Python
+    workers outlive their tasks, with the vocabulary and what they remember.
+    ``release`` frees that after each task, for jobs whose other steps need the memory.
     """
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        pa.default_memory_pool().release_unused()  # else idle workers keep the memory of earlier batches
-        v, parts, group, size = _vocabulary(vocabulary), [], [], 0
-        for i, t in enumerate(texts):
-            group.append(t.as_py() or "")
-            size += len(group[-1])
-            if size >= GROUP_CHARS or i == len(texts) - 1:
-                packed = v.encode_all(group)
-                ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-                parts.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), dtype=np.int32)))
-                group, size = [], 0
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
-
-    return docs.withColumn(out, ids(F.col(text)))
+        return _token_ids(texts, vocabulary)
+
+    @F.arrow_udf("array<int>")
+    def ids_then_release(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in columns:
+            yield _token_ids(texts, vocabulary)
+        _vocabulary.cache_clear()
+        pa.default_memory_pool().release_unused()
+
+    return docs.withColumn(out, (ids_then_release if release else ids)(F.col(text)))
 
 
 def decode(docs: DataFrame, vocabulary: str, tokens: str = "tokens", out: str = "decoded") -> DataFrame:
