@@ -16,8 +16,17 @@ from cellvote.session import output_dir
 from cellvote.sources.tables import table
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Sends Python workers 1,000 rows at a time, for the rest of the session.
+
+    Whole documents are long: Spark's usual 10,000 rows keep far more text in memory at once.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the documents that text and site together make more likely good than bad."""
+    limit_batches(spark)
     return quality.score_quality(docs, table(spark, sf_dir, "labels")).where("accepted").select(*docs.columns)
 
 
@@ -27,6 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Documents without an id stay. Texts that share an id are told apart, so each is judged by
     itself; of repeated rows with one id and text, one stays.
     """
+    limit_batches(spark)
     row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("digest")))
     found = simhash.near_duplicates(docs.select(row.alias("row"), "text"), key="row").where("row is not null").groupBy("row")
     marks = found.agg((F.count(F.lit(1)) > 1).alias("repeats"), F.max(F.col("row") != F.col("component_id")).alias("dropped"))
@@ -48,19 +58,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces personal data and secrets by their kind, and counts characters anew."""
+    limit_batches(spark)
     redacted = pii.redact(docs, pii.fit_secret_classifier(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thins out the kinds of documents that exceed their share of tokens; no document is repeated."""
+    limit_batches(spark)
     labels = kind_labels(table(spark, sf_dir, "labels"))
     return mixing.mixed(docs, mixing.fit_mixture(docs, labels, TARGETS, telling="toxic", max_rate=1.0))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as byte-level BPE ids: doc_id, source, lang, n_tokens, tokens."""
-    encoded = bpe.encode(docs, bpe.default_vocabulary())
+    limit_batches(spark)
+    encoded = bpe.encode(docs, bpe.default_vocabulary(), release=True)
     return encoded.select("doc_id", "source", "lang", F.size("tokens").cast("bigint").alias("n_tokens"), "tokens")
 
 
