@@ -32,6 +32,7 @@ class Mixture:
     residuals: tuple[tuple[float, ...], ...]
     stay: float
     max_rate: float
+    snap: float
     targets: tuple[float, ...]
     reached: tuple[float, ...]
 
@@ -49,68 +50,101 @@ def _rate(p: Column, mixture_steps, stay: float, max_rate: float, domains: int)
     return F.aggregate(steps, F.lit(1.0), step)
 
 
+def _copies(rate: Column, draw: Column, snap: float) -> Column:
+    """A rate rounded up or down by a draw from 0 to 1; rates within ``snap`` of 1 become 1."""
+    return F.when(F.abs(rate - 1) <= snap, 1).otherwise(F.floor(rate + draw)).cast("int")
+
+
+def _draw(key: Column, text: Column) -> Column:
+    """A number from 0 to 1 per row, always the same for the same key and text."""
+    return F.pmod(F.xxhash64(key, text, F.lit("mixture")), F.lit(1 << 20)) / (1 << 20)
+
+
 def fit_mixture(
     docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], telling: str | None = None,
-    key: str = "doc_id", text: str = "text", max_rate: float = 4.0, stay: float = 0.01, steps: int = 40,
-    tolerance: float = 0.002,
+    key: str = "doc_id", text: str = "text", max_rate: float = 4.0, stay: float = 0.001, steps: int = 40,
+    tolerance: float = 0.02, snap: float = 0.05,
 ) -> Mixture:
     """Fits document rates to ``targets``, the wanted share of tokens per domain.
 
     ``labelled`` (``key``, label) holds a domain per labelled document. The total
     is set so that the domain with the largest target keeps the tokens it has.
     ``stay`` pulls rates towards 1 and makes the solution unique. Descent ends
-    after ``steps`` or when every domain is within ``tolerance`` of the total.
+    after ``steps`` or when every domain is within ``tolerance`` of its own target.
+    As documents occur a whole number of times, a few long ones can still miss the
+    targets: up to ``steps`` further steps measure the rounded copies instead of the
+    rates, and the best of them is kept. Rates within ``snap`` of 1 round to 1.
     Tokens are words. Without documents or without labels the mixture leaves every rate at 1.
     """
     domains = tuple(targets)
     whole = sum(targets.values())
     model, lexicon = fit_labelled(docs, labelled, domains, telling, key=key, text=text)
-    table = materialize(probabilities(docs.select(F.col(text).alias("text")), model, lexicon, "text", "p").select("p"))
+    drawn = docs.select(F.col(text).alias("text"), _draw(F.col(key), F.col(text)).alias("draw"))
+    table = materialize(probabilities(drawn, model, lexicon, "text", "p").select("p", "draw"))
     k, tokens = len(domains), F.col("p")[len(domains)]
 
-    def masses(rate: Column) -> list[float]:
-        row = table.agg(*[F.sum(tokens * F.col("p")[i] * rate) for i in range(k)]).first()
+    def masses(times: Column) -> list[float]:
+        row = table.withColumn("times", times).agg(*[F.sum(tokens * F.col("p")[i] * F.col("times")) for i in range(k)]).first()
         return [x or 0.0 for x in row]
 
     mass = masses(F.lit(1.0))
     lead = max(range(k), key=lambda i: targets[domains[i]])
     total = mass[lead] * whole / targets[domains[lead]]
     wanted = [total * targets[d] / whole for d in domains]
-    history: list[tuple[float, ...]] = []
-    now = mass
-    steps = steps if model.weights.any() else 0
-    while sum(mass) and len(history) < steps and max(abs(a - w) for a, w in zip(now, wanted, strict=True)) > tolerance * total:
-        history.append(tuple((a - w) / max(m, 1e-9) for a, w, m in zip(now, wanted, mass, strict=True)))
-        now = masses(_rate(F.col("p"), history, stay, max_rate, k))
-    return Mixture(domains, model, lexicon, tuple(history), stay, max_rate, tuple(wanted), tuple(now))
-
 
-def apply_mixture(docs: DataFrame, mixture: Mixture, key: str = "doc_id", text: str = "text", snap: float = 0.05) -> DataFrame:
+    def miss(reached: list[float]) -> float:
+        """The largest error of a domain, as a share of its own target."""
+        return max(abs(a - w) / max(w, 1e-6 * total, 1e-9) for a, w in zip(reached, wanted, strict=True))
+
+    def descend(history: list[tuple[float, ...]], rounded: bool) -> tuple[list[tuple[float, ...]], list[float]]:
+        """Gradient steps after ``history``, up to the one with the smallest miss, and the tokens reached there."""
+        best = None
+        for left in range(steps, -1, -1):
+            rate = _rate(F.col("p"), history, stay, max_rate, k)
+            now = masses(_copies(rate, F.col("draw"), snap) if rounded else rate)
+            if best is None or miss(now) < miss(best[1]):
+                best = list(history), now
+            if not left or miss(now) <= tolerance:
+                break
+            history = [*history, tuple((a - w) / max(m, 1e-9) for a, w, m in zip(now, wanted, mass, strict=True))]
+        return best
+
+    history, reached = [], mass
+    if sum(mass) and model.weights.any():
+        history, _ = descend(history, rounded=False)
+        history, reached = descend(history, rounded=True)
+    return Mixture(domains, model, lexicon, tuple(history), stay, max_rate, snap, tuple(wanted), tuple(reached))
+
+
+def _counted(docs: DataFrame, mixture: Mixture, key: str, text: str) -> DataFrame:
+    """``docs`` with _mix_p (probabilities, then tokens), _mix_rate and _mix_copies."""
+    scored = probabilities(docs, mixture.classifier, mixture.lexicon, text, "_mix_p")
+    rate = _rate(F.col("_mix_p"), mixture.residuals, mixture.stay, mixture.max_rate, len(mixture.domains))
+    scored = scored.withColumn("_mix_rate", rate)
+    return scored.withColumn("_mix_copies", _copies(F.col("_mix_rate"), _draw(F.col(key), F.col(text)), mixture.snap))
+
+
+def apply_mixture(docs: DataFrame, mixture: Mixture, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with domains (map of probabilities), n_tokens, rate (double) and copies (int).
 
-    copies rounds the rate up or down by a hash of the key, so that it is right
-    on average, however small the rate is. Only rates within ``snap`` of 1 become
-    1, so that documents of a kind that keeps its tokens are neither lost nor repeated.
-    Existing columns of these names are replaced. A null text has no tokens.
+    copies rounds the rate up or down by a hash of key and text, so that it is right
+    on average, however small the rate is; repeated rows share their draw. Rates close
+    to 1 become 1, so that documents of a kind that keeps its tokens are neither lost
+    nor repeated. Existing columns of these names are replaced. A null text has no tokens.
     """
     k = len(mixture.domains)
-    scored = probabilities(docs, mixture.classifier, mixture.lexicon, text, "_p")
-    scored = scored.withColumn("_rate", _rate(F.col("_p"), mixture.residuals, mixture.stay, mixture.max_rate, k))
-    draw = F.pmod(F.xxhash64(F.col(key), F.lit("mixture")), F.lit(1 << 20)) / (1 << 20)
-    copies = F.when(F.abs(F.col("_rate") - 1) <= snap, 1).otherwise(F.floor(F.col("_rate") + draw))
     names = F.array(*[F.lit(d) for d in mixture.domains])
     return (
-        scored.withColumn("domains", F.map_from_arrays(names, F.slice("_p", 1, k)))
-        .withColumn("n_tokens", F.col("_p")[k].cast("long")).withColumn("rate", F.col("_rate"))
-        .withColumn("copies", copies.cast("int")).drop("_p", "_rate")
+        _counted(docs, mixture, key, text).withColumn("domains", F.map_from_arrays(names, F.slice("_mix_p", 1, k)))
+        .withColumn("n_tokens", F.col("_mix_p")[k].cast("long")).withColumn("rate", F.col("_mix_rate"))
+        .withColumn("copies", F.col("_mix_copies")).drop("_mix_p", "_mix_rate", "_mix_copies")
     )
 
 
 def mixed(docs: DataFrame, mixture: Mixture, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs``, each as often as its copies say; columns stay as they are."""
-    counted = apply_mixture(docs.select(*docs.columns, F.col(key).alias("_id"), F.col(text).alias("_text")), mixture, "_id", "_text")
-    once = F.sequence(F.lit(1), F.col("copies"))
-    return counted.where("copies > 0").withColumn("_copy", F.explode(once)).select(*docs.columns)
+    """The rows of ``docs``, each as often as its copies say; columns and their values stay as they are."""
+    counted = _counted(docs, mixture, key, text).where("_mix_copies > 0")
+    return counted.withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies")))).select(*docs.columns)
 
 
 __all__ = ["Mixture", "apply_mixture", "fit_mixture", "mixed"]

@@ -222,7 +222,21 @@ def test_copies_hold_the_target_tokens(spark, toxic):
     mixture = mixing.fit_mixture(docs, kinds, {"clean": 1 - toxic, "toxic": toxic}, telling="toxic")
     got = mixing.apply_mixture(docs, mixture).collect()
     tokens = [sum(r["copies"] * r["n_tokens"] * r["domains"][d] for r in got) for d in mixture.domains]
-    assert np.allclose(tokens, mixture.targets, rtol=0.2)
+    assert np.allclose(tokens, mixture.targets, rtol=0.05)
+
+
+def test_long_documents_do_not_spoil_the_targets(spark):
+    rows, labels = labelled_corpus(2000)
+    rows = [(i, f"{t} " * (60 if i % 70 == 0 else 1), *rest) for i, t, *rest in rows]  # some toxic texts are very long
+    docs = spark.createDataFrame(rows, DOCS).selectExpr("*", "-1 as rate", "'own' as n_tokens", "7 as copies", "'d' as domains")
+    kinds = spark.createDataFrame([(i, "toxic" if t else "clean") for i, _, t in labels], "doc_id bigint, label string")
+    mixture = mixing.fit_mixture(docs, kinds, {"clean": 0.95, "toxic": 0.05}, telling="toxic")
+    got = mixing.apply_mixture(docs, mixture).collect()
+    tokens = [sum(r["copies"] * r["n_tokens"] * r["domains"][d] for r in got) for d in mixture.domains]
+    assert np.allclose(tokens, mixture.targets, rtol=0.1)
+    kept = mixing.mixed(docs, mixture)
+    assert kept.columns == docs.columns
+    assert {(r["rate"], r["n_tokens"], r["copies"], r["domains"]) for r in kept.collect()} == {(-1, "own", 7, "d")}
 
 
 def test_classifier_sample_is_bounded(spark):
