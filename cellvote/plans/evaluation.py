@@ -16,7 +16,8 @@ from ..operators import metrics as M
 from ..operators import neighbors as N
 from ..operators import scaling as S
 from ..operators import splits as SP
-from ..session import materialize
+from ..session import materialize, output_dir
+from ..sinks.tables import write_table
 from ..sources.tables import table, usable, with_features
 from ..spec import FEATURES, MALIGNANT
 from . import intake
@@ -329,10 +330,14 @@ def cross_validated_predictions(samples: DataFrame, folds: DataFrame, k: int, se
                            F.col("test_id").alias("sample_id"), "label", "prediction", "score")
 
 
-def cv_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """5-fold cross-validated 5-NN predictions of the usable samples, scaled per fold."""
+def cv_predictions(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """5-fold cross-validated 5-NN predictions of the usable samples, scaled per fold.
+
+    They are written to ``out_path``, or to a new folder in the shared checkpoint folder, and read back.
+    """
     samples = usable(spark, base_dir)
-    return cross_validated_predictions(samples, SP.kfold(samples, 5, 42), 5)
+    found = cross_validated_predictions(samples, SP.kfold(samples, 5, 42), 5)
+    return write_table(found, out_path or output_dir(spark, "predictions"))
 
 
 def k_sweep_predictions(spark: SparkSession, base_dir: str, ks=(1, 3, 5, 7, 9)) -> DataFrame:

@@ -8,12 +8,16 @@ and de-duplicate them, and audit the deliveries per file and per lab.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
 from ..functions.dates import utc_date
 from ..operators import ingest as I
+from ..session import output_dir
+from ..sinks.tables import append_missing, read_stored, write_table
 from ..sources.tables import table
 from ..spec import FEATURES, MALIGNANT, SAMPLES, Spec
 
@@ -45,6 +49,11 @@ def rejected_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.rejected(_files(spark, base_dir), _lines(spark, base_dir), _records(spark, base_dir))
 
 
+def _run_dir(spark, out_dir):
+    """The folder of one ingest run: the caller's, or a new one in the shared checkpoint folder."""
+    return (out_dir or output_dir(spark, "ingest")).rstrip("/")
+
+
 def _resolved(spark, base_dir):
     return I.parsed_lines(_files(spark, base_dir), _lines(spark, base_dir))
 
@@ -54,9 +63,12 @@ def clean_intake_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.clean_lines(_resolved(spark, base_dir)).select("file_id", "line_no", *I.SAMPLE_COLUMNS)
 
 
-def quarantine_invalid_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Non-blank lines of loadable files that fail validation, with the first failing column."""
-    return I.quarantine_lines(_resolved(spark, base_dir))
+def quarantine_invalid_rows(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Non-blank lines of loadable files that fail validation, with the first failing column.
+
+    They are written as table ``quarantine`` under ``out_dir``, beside the clean samples of the same run.
+    """
+    return write_table(I.quarantine_lines(_resolved(spark, base_dir)), f"{_run_dir(spark, out_dir)}/quarantine")
 
 
 def first_valid_lines(files: DataFrame, lines: DataFrame, spec: Spec = SAMPLES) -> DataFrame:
@@ -112,23 +124,24 @@ def ingest_tagged(spark: SparkSession, base_dir: str, copies: bool = False) -> D
     return I.ingest_rows(clean, recs)
 
 
-def ingest_landing_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whole validated ingest: at most one clean typed sample per id, the first valid delivery."""
+def ingest_landing_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole validated ingest: at most one clean typed sample per id, the first valid delivery.
+
+    The samples are written as table ``samples`` under ``out_dir`` and read back.
+    """
     kept = I.keep_first_valid(ingest_tagged(spark, base_dir, copies=True))
-    return kept.select(*I.SAMPLE_COLUMNS, "file_id", "source_order")
+    return write_table(kept.select(*I.SAMPLE_COLUMNS, "file_id", "source_order"), f"{_run_dir(spark, out_dir)}/samples")
 
 
 def run_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Runs the whole ingest and writes the clean samples, quarantine and rejected tables.
+    """Writes the tables ``samples``, ``quarantine`` and ``rejected`` under ``out_dir`` and returns the clean samples.
 
-    Writes ``samples``, ``quarantine`` and ``rejected`` Parquet tables under
-    ``out_dir`` (overwriting only those three) and returns the clean samples.
+    Each run needs a folder of its own: tables that exist are not replaced.
     """
-    out = out_dir.rstrip("/")
-    ingest_landing_files(spark, base_dir).write.mode("overwrite").parquet(f"{out}/samples")
-    quarantine_invalid_rows(spark, base_dir).write.mode("overwrite").parquet(f"{out}/quarantine")
-    rejected_files(spark, base_dir).write.mode("overwrite").parquet(f"{out}/rejected")
-    return spark.read.parquet(f"{out}/samples")
+    samples = ingest_landing_files(spark, base_dir, out_dir)
+    quarantine_invalid_rows(spark, base_dir, out_dir)
+    write_table(rejected_files(spark, base_dir), f"{_run_dir(spark, out_dir)}/rejected")
+    return samples
 
 
 def blank_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -244,29 +257,22 @@ def approx_distinct_codes_by_lab(spark: SparkSession, base_dir: str) -> DataFram
     )
 
 
-def merge_new_ids(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Appends the batch's rows whose id is not yet in ``target``; existing rows never change.
-
-    ``batch`` must already hold one row per id. Merging the same batch twice
-    gives the same table, so a rerun is a no-op.
-    """
-    return target.unionByName(batch.join(target.select("id"), "id", "left_anti"))
-
-
-def append_new_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean sample table after upserting each day's received files, oldest day first.
+def append_new_ids(spark: SparkSession, base_dir: str, out_dir: str | None = None, until: date | None = None) -> DataFrame:
+    """The stored table of clean samples after merging the files received up to ``until`` (default: all) into it.
 
     A batch is the files received on one UTC date. Each batch is cleaned and
-    de-duplicated on its own; an id enters the table from the first batch
-    that holds a valid row for it. All batches are merged in one aggregation
-    (the earliest batch per id wins), which equals merging them one by one
-    with ``merge_new_ids`` in date order.
+    de-duplicated on its own; an id enters the table from the first batch that
+    holds a valid row for it, and its row never changes after that. All waiting
+    batches are merged at once (the earliest one per id wins), which equals
+    merging them day by day. The table lies in ``out_dir``, and running the job
+    again adds only what is new.
     """
     tagged = ingest_tagged(spark, base_dir, copies=True).withColumn("batch_date", utc_date("received_at"))
+    if until is not None:
+        tagged = tagged.where(F.col("batch_date") <= F.lit(until))
     payload = [c for c in I.SAMPLE_COLUMNS if c != "id"]
-    per_batch = tagged.groupBy("batch_date", "id").agg(
-        F.min(F.struct("received_at", "file_id", "source_order", *payload)).alias("r")
-    )
-    merged = per_batch.groupBy("id").agg(F.min(F.struct("batch_date", "r")).alias("m"))
-    return merged.select("id", *[F.col(f"m.r.{c}").alias(c) for c in payload], F.col("m.r.file_id").alias("file_id"),
-                         F.col("m.batch_date").alias("batch_date"))
+    first = I.first_per_id(tagged, ["received_at", "file_id", "source_order"], [*payload, "batch_date"])
+    merged = first.select("id", *payload, "file_id", "batch_date")
+    path = out_dir or output_dir(spark, "clean_samples")
+    append_missing(merged, path)
+    return read_stored(spark, path, merged.schema).drop("bucket")

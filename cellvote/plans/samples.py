@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from ..functions.dates import utc_date
 from ..operators import scaling as S
 from ..operators.ordering import positions
+from ..session import output_dir
+from ..sinks.tables import write_table
 from ..sources.tables import curated, table, usable, usable_samples, with_features
 from ..spec import BENIGN, CANONICAL_COLUMNS, FEATURES, MALIGNANT
 
@@ -109,8 +111,8 @@ def take_positions(ordered: DataFrame, requests: DataFrame) -> DataFrame:
 def check_constraints(spark: SparkSession, base_dir: str, strict: bool = False, out_path: str | None = None) -> DataFrame:
     """Violations per rule (each feature non-null in 1..10; label 2 or 4) and an example id.
 
-    With ``out_path`` the table is written first; with ``strict`` the run then
-    fails if any rule is violated.
+    The table is written first, to ``out_path`` or to a new folder in the shared
+    checkpoint folder; with ``strict`` the run then fails if any rule is violated.
     """
     df = curated(spark, base_dir)
     aggs = []
@@ -124,9 +126,7 @@ def check_constraints(spark: SparkSession, base_dir: str, strict: bool = False,
     rows = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(f"n_{r}").cast("long").alias("violations"),
                               F.col(f"e_{r}").alias("example_id")) for r in rules])
     result = wide.select(F.explode(rows).alias("r")).select("r.rule", "r.violations", "r.example_id")
-    if out_path is not None:
-        result.write.mode("overwrite").parquet(out_path)
-        result = spark.read.parquet(out_path)
+    result = write_table(result, out_path or output_dir(spark, "violations"))
     if strict:
         total = result.agg(F.sum("violations")).first()[0] or 0
         if total > 0:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cellvote.operators import ingest as I
@@ -37,12 +39,27 @@ def test_ingest_does_not_depend_on_input_partitioning(spark, data_dir):
     assert rows(a.drop("received_at")) == rows(b.drop("received_at"))
 
 
-def test_upsert_by_day_equals_whole_ingest_and_rerun_is_a_no_op(spark, data_dir):
-    whole = intake.ingest_landing_files(spark, data_dir).select("id", "file_id")
-    upserted = intake.append_new_ids(spark, data_dir)
-    assert rows(upserted.select("id", "file_id")) == rows(whole)
-    again = intake.merge_new_ids(upserted, upserted)
-    assert again.count() == upserted.count()
+def test_table_grown_by_batches_equals_whole_ingest_and_reruns_add_nothing(spark, data_dir, tmp_path):
+    whole = rows(intake.ingest_landing_files(spark, data_dir).drop("source_order"))
+    dates = [r[0] for r in intake.append_new_ids(spark, data_dir).select("batch_date").distinct().orderBy("batch_date").collect()]
+    path = str(tmp_path / "samples")
+    early = rows(intake.append_new_ids(spark, data_dir, path, until=dates[len(dates) // 2]))
+    assert 0 < len(early) < len(whole)
+    grown = rows(intake.append_new_ids(spark, data_dir, path))
+    assert [r[:-1] for r in grown] == whole and set(early) <= set(grown)
+    stored = sorted(str(p) for p in tmp_path.rglob("*.parquet"))
+    assert rows(intake.append_new_ids(spark, data_dir, path)) == grown
+    assert sorted(str(p) for p in tmp_path.rglob("*.parquet")) == stored
+
+
+def test_ingest_run_writes_its_tables_and_replaces_none(spark, data_dir, tmp_path):
+    out = str(tmp_path / "run")
+    samples = rows(intake.run_ingest(spark, data_dir, out))
+    assert rows(spark.read.parquet(f"{out}/samples")) == samples
+    assert spark.read.parquet(f"{out}/quarantine").count() == intake.quarantine_invalid_rows(spark, data_dir).count() > 0
+    assert spark.read.parquet(f"{out}/rejected").count() > 0
+    with pytest.raises(AnalysisException):
+        intake.ingest_landing_files(spark, data_dir, out)
 
 
 def test_caller_schema_needs_only_its_own_columns(spark, tmp_path):
