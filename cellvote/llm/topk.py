@@ -1,12 +1,13 @@
 """Exact top-k search by inner product, with a uniform threshold in three phases.
 
 The coordinates are cut into slices; a slice's part of the inner product is a
-score list of its own. First, every block of rows names its best entries per
-list, and their full scores give each query a safe cutoff: k rows reach it.
+score list of its own. First, one block of rows per query names its best entries per
+list, and their full scores give the query a safe cutoff: k rows reach it.
 A row that stays below cutoff/slices in every list cannot reach the cutoff, so
 in the second phase blocks collect only entries above that in some list. The
 third phase resolves the full scores of those and ranks them. Queries and rows
-meet in blocks of bounded size; only cutoffs and few entries are shuffled.
+meet in blocks of bounded size, scored for a few queries at a time; only cutoffs
+and at most k entries per query and block are shuffled.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from .vectors import block, blocks_of, finite, matrix, with_dimension
 SLICES = 2
 ROWS = 16_384  # candidate rows per block
 QUERIES = 1_024  # queries per block
+AT_ONCE = 64  # queries scored at once: 8 MB per matrix of scores
 
 _ENTRIES = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
@@ -65,31 +67,41 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", vect
     pair = ("q", "r", "dim")
     schema = "query_id bigint, vec_id bigint, score bigint"
 
-    def gather(a: pa.Table, b: pa.Table) -> pa.Table:
+    def entries(a: pa.Table, b: pa.Table, choose) -> pa.Table:
+        """The k best per query of those entries of a block that ``choose`` marks, given partial scores and cutoffs."""
         if not (len(a) and len(b)):
             return _ENTRIES.empty_table()
-        query_ids, ids = np.asarray(a["id"]), np.asarray(b["id"])
-        lists = _scores(matrix(a["v"], np.int64), matrix(b["v"], np.int64))
-        other, named = query_ids[:, None] != ids[None, :], np.zeros((len(a), len(b)), dtype=bool)
-        for part in lists:
-            best = np.argpartition(np.where(other, -part, np.inf), min(k, len(b)) - 1, axis=1)[:, :k]
+        ids, vectors, found = np.asarray(b["id"]), matrix(b["v"], np.int64), []
+        for start in range(0, len(a), AT_ONCE):
+            part = a.slice(start, AT_ONCE)
+            query_ids, lists = np.asarray(part["id"]), _scores(matrix(part["v"], np.int64), vectors)
+            other = query_ids[:, None] != ids[None, :]
+            found.append(_local_best(query_ids, ids, sum(lists), choose(part, lists, other) & other, k))
+        return pa.concat_tables(found)
+
+    def leading(part: pa.Table, lists: list[np.ndarray], other: np.ndarray) -> np.ndarray:
+        named = np.zeros(other.shape, dtype=bool)
+        for scores in lists:
+            best = np.argpartition(np.where(other, -scores, np.inf), min(k, other.shape[1]) - 1, axis=1)[:, :k]
             np.put_along_axis(named, best, True, axis=1)
-        return _local_best(query_ids, ids, sum(lists), named & other, k)
+        return named
+
+    def sufficient(part: pa.Table, lists: list[np.ndarray], other: np.ndarray) -> np.ndarray:
+        cutoff = np.asarray(part["cutoff"].fill_null(np.iinfo(np.int64).min).combine_chunks(), dtype=np.float64)[:, None]
+        reach = np.zeros(other.shape, dtype=bool)
+        for scores in lists:
+            reach |= scores >= cutoff / SLICES
+        return reach & (sum(lists) >= cutoff)
+
+    def gather(a: pa.Table, b: pa.Table) -> pa.Table:
+        return entries(a, b, leading)
 
     def collect(a: pa.Table, b: pa.Table) -> pa.Table:
-        if not (len(a) and len(b)):
-            return _ENTRIES.empty_table()
-        query_ids, ids = np.asarray(a["id"]), np.asarray(b["id"])
-        cutoff = np.asarray(a["cutoff"].fill_null(np.iinfo(np.int64).min).combine_chunks(), dtype=np.float64)
-        lists = _scores(matrix(a["v"], np.int64), matrix(b["v"], np.int64))
-        sufficient = np.zeros((len(a), len(b)), dtype=bool)
-        for part in lists:
-            sufficient |= part >= (cutoff / SLICES)[:, None]
-        totals = sum(lists)
-        return _local_best(query_ids, ids, totals, sufficient & (totals >= cutoff[:, None]) & (query_ids[:, None] != ids[None, :]), k)
+        return entries(a, b, sufficient)
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    seen = left.groupBy(*pair).cogroup(right.groupBy(*pair)).applyInArrow(gather, schema)
+    first = F.pmod(F.col("q"), F.lit(row_blocks)) == F.col("r")  # any k rows give a safe cutoff, so one block is enough
+    seen = left.where(first).groupBy(*pair).cogroup(right.where(first).groupBy(*pair)).applyInArrow(gather, schema)
     cutoffs = seen.withColumn("n", F.row_number().over(best)).where(F.col("n") == k).select(F.col("query_id").alias("id"), F.col("score").alias("cutoff"))
     known = asked.join(cutoffs, "id", "left").withColumn("q", block(F.col("id"), query_blocks, "query"))
     known = known.withColumn("r", F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1))))
@@ -97,4 +109,5 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", vect
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("vec_id").alias(key), "score")
 
+
 __all__ = ["finite", "top_k"]
