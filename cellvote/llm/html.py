@@ -50,9 +50,22 @@ ENDS = {
 }
 SHIELDS = frozenset({"button", "caption", "object", "table", "td", "template", "th"})
 # Words in class, id or role that mark a container as no part of the article.
-_ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|nav\w*|newsletter|notice|"
-    r"popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+_MARKS = (r"ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|nav\w*|newsletter|notice|"
+          r"popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget")
+_ASIDE = re.compile(rf"(?:^|[\s_-])(?:{_MARKS})(?:$|[\s_-])", re.I)
+# An id often repeats a title, as in related-work: it marks a container only if all its words are such words or these.
+_LAYOUT = (r"area|articles|bar|block|bottom|box|container|content|div|form|google|gpt|inner|left|links?|list|main|outer|page|post|posts|"
+           r"primary|right|secondary|section|site|slot|thread|top|unit|wrap|wrapper|\d+")
+_ASIDE_ID = re.compile(rf"(?:(?:{_MARKS}|{_LAYOUT})(?:[\s_-]+|$))+", re.I)
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+
+
+def _marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether class, role or id tell that an element is no part of the article; the id of a heading never does."""
+    values = {k: v.strip() for k, v in attrs if v and k in ("class", "id", "role")}
+    name = values.pop("id", "")
+    by_id = tag not in HEADINGS and _ASIDE.search(name) and _ASIDE_ID.fullmatch(name)
+    return bool(by_id or _ASIDE.search(" ".join(values.values())))
 
 
 @dataclass
@@ -116,8 +129,7 @@ class _Lines(HTMLParser):
         if tag not in INLINE and tag not in VOID and tag not in IN_PARAGRAPH or tag == "hr":
             self.close_element({"p"}, SHIELDS)
         article = tag in ("article", "main")
-        marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        marked = tag not in VOID and tag not in ("html", "body") and bool(marks and _ASIDE.search(marks))
+        marked = tag not in VOID and tag not in ("html", "body") and _marked(tag, attrs)
         if article and (self.dropped or marked) and not self.found and not any(t in DROPPED for t, _ in self.open[self.dropped:]):
             self.hidden = True
             if self.rescue:

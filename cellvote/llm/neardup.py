@@ -24,6 +24,7 @@ CELL_ROWS = 1_000  # vectors per cell, on average
 MAX_CELLS = 4_096  # bounds the table of centres that every task holds
 SAMPLE_PER_CELL = 20  # vectors per cell that the centres are fitted on
 BLOCK_ROWS = 2_048
+AT_ONCE = 512  # vectors compared with all centres at once: at most 16 MB per matrix
 ROUNDING = 1e-7  # allowance for rounding when a vector's distance from a cell's border is compared
 
 _OUT = pa.schema([("id", pa.int64()), ("links", pa.int64()), ("towards", pa.int64())])
@@ -34,7 +35,7 @@ def fit_centres(sample: np.ndarray, cells: int, rounds: int = 8, seed: int = 7)
     rng = np.random.default_rng(seed)
     centres = sample[rng.permutation(len(sample))[:cells]]
     for _ in range(rounds):
-        nearest = np.argmax(sample @ centres.T, axis=1)
+        nearest = np.concatenate([np.argmax(sample[i : i + AT_ONCE] @ centres.T, axis=1) for i in range(0, len(sample), AT_ONCE)])
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, sample)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -111,7 +112,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, key: str
     least ``threshold`` in double precision; component_id is the smallest key
     reachable over links, the row's own included; kept marks that row. Null,
     empty, zero and non-finite vectors link with nothing. Vectors of different
-    length are never linked.
+    length are never linked. Keys should be unique: where different vectors share
+    a key, their links are counted together.
     """
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("v"))
     usable = with_dimension(rows, "v").where("id is not null and exists(v, x -> x <> 0)")
@@ -151,8 +153,10 @@ def _compare(groups: DataFrame, threshold: float) -> DataFrame:
         x = matrix(v)
         if not len(x):
             return pa.array([], pa.list_(pa.int32()))
-        sizes, flat = cells_near(x / np.linalg.norm(x, axis=1, keepdims=True), centres, threshold)
-        return pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), flat.astype(np.int32))
+        x = x / np.linalg.norm(x, axis=1, keepdims=True)
+        parts = [cells_near(x[i : i + AT_ONCE], centres, threshold) for i in range(0, len(x), AT_ONCE)]
+        ends = np.cumsum(np.concatenate([[0], *[sizes for sizes, _ in parts]]))
+        return pa.ListArray.from_arrays(ends.astype(np.int32), np.concatenate([flat for _, flat in parts]).astype(np.int32))
 
     placed = materialize(groups.select("id", "copies", "v", near_cells(F.col("v")).alias("near")).select(
         "id", "copies", "v", F.col("near")[0].alias("home"), F.expr("slice(near, 2, size(near))").alias("visits")))

@@ -38,6 +38,9 @@ def test_main_text(page, text):
     ("<div class=has-sidebar><ul class=menu><li>m</ul><article>one</article><div id=comments><article>Nice!</article></div></div>", "one"),
     ("<div class=related><article>Other</article></div><article>one</article>", "one"),
     ("<article class='post category-social'><p>one</article>", "one"),
+    ("<article><h2 id=related-work>Related work</h2><section id=social-history><p>one</section><h3 id=comments>On comments</h3><p>two</article>",
+     "Related work\none\nOn comments\ntwo"),
+    ("<article><p>one<div id=related-posts>x</div><div id=div-gpt-ad-12>x</div><div id=sidebar_left>x</div></article>", "one"),
 ])
 def test_dropped_elements_end_where_html_ends_them_and_spare_the_article(page, text):
     assert html.main_text(page) == text
