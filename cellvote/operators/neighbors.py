@@ -271,11 +271,7 @@ def knn_join(
     if "weight" not in train.columns:
         train = train.withColumn("weight", F.lit(1).cast("long"))
     found = _pruned_search(train, test, k, group, exclude_self, block_rows)
-    return _within_k(found, k, group).select(
-        *group, "test_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "neighbor_label", "weight",
-        F.least(F.col("weight"), F.lit(k) - F.col("_before")).cast("long").alias("votes"),
-        F.sqrt("d2").alias("distance"),
-    )
+    return _ranked(_within_k(found, k, group), k, group)
 
 
 def _pruned_search(train: DataFrame, test: DataFrame, k: int, group: list[str], exclude_self: bool, block_rows: int) -> DataFrame:
@@ -321,6 +317,50 @@ def _pruned_search(train: DataFrame, test: DataFrame, k: int, group: list[str],
     return own.unionByName(others).drop("_cell", *[c for c in ("_all",) if c not in group])
 
 
+def _turned(features: str, turn: np.ndarray) -> Column:
+    """The vector ``features`` multiplied by the matrix ``turn``."""
+    return F.array(*[sum((F.get(features, F.lit(j)) * float(w) for j, w in enumerate(row)), F.lit(0.0)) for row in turn])
+
+
+def approx_knn_join(train: DataFrame, test: DataFrame, k: int, trees: int = 4, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Nearly the ``k`` nearest training rows of every test row, at a cost that doesn't grow with the training side.
+
+    Each of the ``trees`` cuts the space along directions of its own into cells of about
+    ``block_rows`` training rows. A test row meets only the training rows of its own cell
+    in each tree; the ``k`` nearest of all these are its neighbours. A true neighbour is
+    missed only if every tree cuts between the two. Up to ``2 * block_rows`` training rows
+    share one cell, and the result is exact. Columns as in ``knn_join``, without groups.
+    """
+    train = materialize(train.select("train_id", "label", "features", F.lit(1).cast("long").alias("weight")))
+    total = train.count()
+    levels = min(MAX_LEVELS, math.floor(math.log2(max(1, total / block_rows))))
+    if levels < 1:
+        return knn_join(train, test, k, block_rows=block_rows)
+    rows = train.select("features").sample(min(1.0, TREE_SAMPLE / total), seed=1).limit(2 * TREE_SAMPLE).toPandas()
+    sample = np.stack(rows["features"].to_numpy())
+    random = np.random.default_rng(0)
+    turns = [np.linalg.qr(random.standard_normal((sample.shape[1],) * 2))[0] for _ in range(trees)]  # rotations
+    forest = [SearchTree(sample @ turn.T, levels) for turn in turns]
+
+    def with_cells(side: DataFrame) -> DataFrame:
+        turned = side.select("*", F.posexplode(F.array(*[_turned("features", turn) for turn in turns])).alias("_tree", "_turned"))
+        cell = F.coalesce(*[F.when(F.col("_tree") == i, tree.cell(F.col("_turned"), F.lit(levels))) for i, tree in enumerate(forest)])
+        return turned.withColumn("_cell", cell).drop("_turned")
+
+    found = _blocked_search(materialize(with_cells(train)), materialize(with_cells(test.select("test_id", "features"))), k, ["_tree", "_cell"], False, block_rows)
+    once = found.drop("_tree", "_cell").dropDuplicates(["test_id", "neighbor_id"])
+    return _ranked(_within_k(once, k, []), k, [])
+
+
+def _ranked(found: DataFrame, k: int, group: list[str]) -> DataFrame:
+    """The columns that a neighbour search returns."""
+    return found.select(
+        *group, "test_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "neighbor_label", "weight",
+        F.least(F.col("weight"), F.lit(k) - F.col("_before")).cast("long").alias("votes"),
+        F.sqrt("d2").alias("distance"),
+    )
+
+
 def vote(neighbors: DataFrame, k: int, group: Sequence[str] = (), seed: int = 0,
          positive: int = MALIGNANT) -> DataFrame:
     """Majority label of each test row's neighbours, and the positive-class score.

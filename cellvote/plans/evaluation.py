@@ -155,12 +155,14 @@ def knn_class_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_knn_classify(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 3-NN classification of knn_classify.
+    """The classification of knn_classify with nearly the nearest neighbours, for very large training sides.
 
-    The blocked join is exact and its cost is bounded per task, so the
-    approximate variant returns the exact neighbours (agreement 100%).
+    At least 98% of the predictions are those of the exact search.
     """
-    return knn_classify(spark, base_dir)
+    scaled = _baseline_scaled(spark, base_dir)
+    test = scaled.where(F.col("cohort") != BASELINE)
+    votes = N.vote(N.approx_knn_join(_train(scaled.where(F.col("cohort") == BASELINE)), _test(test), 3), 3)
+    return test.select("sample_id", "label").join(votes.select(F.col("test_id").alias("sample_id"), "prediction"), "sample_id")
 
 
 def knn_vote_any_label_set(spark: SparkSession, base_dir: str) -> DataFrame:
