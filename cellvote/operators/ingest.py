@@ -217,10 +217,15 @@ def _is_blank(spec: Spec = SAMPLES) -> Column:
     return cond
 
 
+def typed_lines(parsed: DataFrame, spec: Spec = SAMPLES) -> DataFrame:
+    """Every line as a typed sample, with nulls where a cell fails."""
+    values = [F.col("val_id").alias("id"), *[F.col(f"val_{f}").alias(f) for f in spec.features], F.col("val_class").alias("label")]
+    return parsed.select("file_id", "line_no", "received_at", *values)
+
+
 def clean_lines(parsed: DataFrame, spec: Spec = SAMPLES) -> DataFrame:
     """Typed samples of the lines whose id, class and features all clean."""
-    values = [F.col("val_id").alias("id"), *[F.col(f"val_{f}").alias(f) for f in spec.features], F.col("val_class").alias("label")]
-    return parsed.select("file_id", "line_no", "received_at", *values).na.drop("any", subset=spec.sample_columns)
+    return typed_lines(parsed, spec).na.drop("any", subset=spec.sample_columns)
 
 
 def quarantine_lines(parsed: DataFrame, spec: Spec = SAMPLES) -> DataFrame:
@@ -250,7 +255,12 @@ def cell_statuses(parsed: DataFrame) -> DataFrame:
 
 
 def records_to_samples(records: DataFrame, files: DataFrame) -> DataFrame:
-    """Typed samples from key-value records of json deliveries; invalid records vanish.
+    """Typed samples from key-value records of json deliveries; invalid records vanish."""
+    return typed_records(records, files).na.drop("any", subset=SAMPLE_COLUMNS)
+
+
+def typed_records(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Every key-value record of json deliveries as a typed sample, with nulls where a value is absent or fails.
 
     Keys match exactly after turning ``-`` into ``_``; the file's alias for a
     column is tried first. Id: the first present of id, sample_code_number,
@@ -292,8 +302,7 @@ def records_to_samples(records: DataFrame, files: DataFrame) -> DataFrame:
 
     features = [C.record_feature_value(value_at(first_present([alias_key(f), F.lit(f)]))).alias(f) for f in FEATURES]
 
-    typed = df.select("record_id", "file_id", "received_at", sample_id.alias("id"), *features, label.alias("label"))
-    return typed.na.drop("any", subset=SAMPLE_COLUMNS)
+    return df.select("record_id", "file_id", "received_at", sample_id.alias("id"), *features, label.alias("label"))
 
 
 def first_per_id(rows: DataFrame, order: list[str], payload: list[str], key: Sequence[str] = ("id",)) -> DataFrame:

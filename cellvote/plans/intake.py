@@ -116,9 +116,12 @@ def records_from_maps(spark: SparkSession, base_dir: str) -> DataFrame:
     return recs.select("record_id", "file_id", *I.SAMPLE_COLUMNS)
 
 
-def ingest_tagged(spark: SparkSession, base_dir: str, copies: bool = False) -> DataFrame:
-    """All valid lines and records, each tagged with received_at, file_id and order; ``copies`` keeps repeated lines."""
-    files = _files(spark, base_dir)
+def ingest_tagged(spark: SparkSession, base_dir: str, copies: bool = False, files: DataFrame | None = None) -> DataFrame:
+    """All valid lines and records, each tagged with received_at, file_id and order; ``copies`` keeps repeated lines.
+
+    ``files`` restricts them to some of the delivered files.
+    """
+    files = _files(spark, base_dir) if files is None else files
     clean = I.clean_lines(I.parsed_lines(files, _lines(spark, base_dir), copies))
     recs = I.records_to_samples(_records(spark, base_dir), files)
     return I.ingest_rows(clean, recs)
