@@ -39,6 +39,12 @@ def test_ingest_does_not_depend_on_input_partitioning(spark, data_dir):
     assert rows(a.drop("received_at")) == rows(b.drop("received_at"))
 
 
+def test_lines_are_not_broadcast_to_their_files(spark, data_dir, capsys):
+    I.resolved_lines(table(spark, data_dir, "source_files"), table(spark, data_dir, "intake_rows"), copies=True).explain()
+    last_join = next(line for line in capsys.readouterr().out.splitlines() if "Join" in line)
+    assert "ShuffledHashJoin" in last_join and "BuildRight" in last_join
+
+
 def test_table_grown_by_batches_equals_whole_ingest_and_reruns_add_nothing(spark, data_dir, tmp_path):
     whole = rows(intake.ingest_landing_files(spark, data_dir).drop("source_order"))
     dates = [r[0] for r in intake.append_new_ids(spark, data_dir).select("batch_date").distinct().orderBy("batch_date").collect()]
