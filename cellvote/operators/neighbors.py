@@ -237,13 +237,61 @@ MAX_LEVELS = 10
 TREE_SAMPLE = 20_000  # training rows that place the cuts; results don't depend on them
 
 
+BOX_ROWS = 1024  # test rows that meet all boxes of their group at once
+
+
 def _boxes(train: DataFrame, group: list[str]) -> DataFrame:
-    """Per group, ``boxes``: each cell's lowest and highest value of every feature."""
+    """Per group and cell, the lowest and highest value of every feature."""
     sides = train.select(*group, "_cell", F.posexplode("features").alias("_j", "_x")).groupBy(*group, "_cell", "_j").agg(
         F.min("_x").alias("low"), F.max("_x").alias("high"))
     cells = sides.groupBy(*group, "_cell").agg(F.sort_array(F.collect_list(F.struct("_j", "low", "high"))).alias("sides"))
-    box = F.struct(F.col("_cell").alias("cell"), F.col("sides.low").alias("low"), F.col("sides.high").alias("high"))
-    return cells.groupBy(*group).agg(F.collect_list(box).alias("boxes"))
+    return cells.select(*group, "_cell", F.col("sides.low").alias("low"), F.col("sides.high").alias("high"))
+
+
+def _boxes_within(x: np.ndarray, inv: np.ndarray | None, reach: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Whether each row of x has some point of each box within its squared distance ``reach``."""
+    total = np.zeros((len(x), len(low)))
+    for j in range(x.shape[1]):
+        gap = np.maximum(low[:, j] - x[:, j, None], x[:, j, None] - high[:, j])
+        np.maximum(gap, 0, out=gap)
+        if inv is not None:
+            gap *= inv[:, j, None]
+        gap *= gap
+        total += gap
+    # A little more than the reach, as both sides carry rounding errors.
+    return total <= (reach * (1 + 1e-9))[:, None]
+
+
+def _open_cells(boxes: DataFrame, test: DataFrame, group: list[str]) -> Column:
+    """The other cells of its group that a test row can't rule out, by its ``_reach``; without one, all of them.
+
+    The boxes of divided groups are few, about one for every block of training rows, and go to every task.
+    """
+    name = F.to_json(F.struct(*group))
+    found = boxes.where("_cell > 1").select(name.alias("name"), "_cell", "low", "high").toPandas()
+    shared = boxes.sparkSession.sparkContext.broadcast({
+        key: (part["_cell"].to_numpy(), np.stack(part["low"].to_numpy()), np.stack(part["high"].to_numpy()))
+        for key, part in found.groupby("name")})
+
+    @F.pandas_udf("array<int>")
+    def find(*columns: pd.Series) -> pd.Series:
+        names, own, reach, *vectors = columns
+        out = np.empty(len(names), dtype=object)
+        for key, places in names.groupby(names).indices.items():
+            if key not in shared.value:
+                continue
+            cells, low, high = shared.value[key]
+            for start in range(0, len(places), BOX_ROWS):
+                at = places[start : start + BOX_ROWS]
+                x, *inv = [np.stack(v.to_numpy()[at]).astype(np.float64) for v in vectors]
+                limit = reach.to_numpy(dtype=np.float64, na_value=np.nan)[at]
+                near = _boxes_within(x, inv[0] if inv else None, np.where(np.isnan(limit), np.inf, limit), low, high)
+                near &= cells != own.to_numpy()[at][:, None]
+                for i, row in zip(at, near, strict=True):
+                    out[i] = cells[row]
+        return pd.Series(out)
+
+    return find(name, "_cell", "_reach", "features", *[c for c in ("inv_range",) if c in test.columns])
 
 
 def knn_join(
@@ -298,21 +346,9 @@ def _pruned_search(train: DataFrame, test: DataFrame, k: int, group: list[str],
     own = materialize(_blocked_search(train, test, k, [*on, "_cell"], exclude_self, block_rows))
 
     reach = _within_k(own, k, on).groupBy(*on, "test_id").agg(F.when(F.sum("weight") >= k, F.max("d2")).alias("_reach"))
-    inside = test.join(reach, [*on, "test_id"], "left").join(_boxes(train, on), on)
-
-    def begins(box: Column) -> Column:
-        """Squared distance from the test row to the nearest point of a box."""
-        total = F.lit(0.0)
-        for j in range(len(rows["features"].iloc[0])):
-            x = F.get("features", F.lit(j))
-            gap = F.greatest(F.lit(0.0), F.get(box["low"], F.lit(j)) - x, x - F.get(box["high"], F.lit(j)))
-            total = total + F.pow(gap * F.get("inv_range", F.lit(j)) if "inv_range" in test.columns else gap, F.lit(2.0))
-        return total
-
-    # A little more than the reach, as both sides carry rounding errors. Without k neighbours so far, any cell will do.
-    open_boxes = F.filter("boxes", lambda box: (box["cell"] != F.col("_cell")) & (
-        F.col("_reach").isNull() | (begins(box) <= F.col("_reach") * (1 + 1e-9))))
-    visits = materialize(inside.select(*[c for c in test.columns if c != "_cell"], F.explode(F.transform(open_boxes, lambda box: box["cell"])).alias("_cell")))
+    inside = test.where("_cell > 1").join(reach, [*on, "test_id"], "left")  # cell 1 is a whole group
+    opened = inside.withColumn("_open", _open_cells(_boxes(train, on), test, on))
+    visits = materialize(opened.select(*[c for c in test.columns if c != "_cell"], F.explode("_open").alias("_cell")))
     others = _blocked_search(train, visits, k, [*on, "_cell"], exclude_self, block_rows)
     return own.unionByName(others).drop("_cell", *[c for c in ("_all",) if c not in group])
 

@@ -139,3 +139,12 @@ def test_rough_distances_lose_no_neighbour():
         rows, cols, d2, _ = N._nearest(a, b, scale, 4, None)
         assert np.allclose(d2.reshape(-1, 4), np.sort(exact, axis=1)[:, :4], rtol=1e-9, atol=0)
         assert np.allclose(exact[rows, cols], d2, rtol=1e-12, atol=0)
+
+
+def test_boxes_within_reach_are_those_whose_nearest_point_is(spark):
+    boxes = spark.createDataFrame([("a", 2, [0.0, 0.0], [1.0, 1.0]), ("a", 3, [3.0, 0.0], [4.0, 1.0]), ("a", 5, [9.0, 9.0], [9.0, 9.0]), ("b", 1, [0.0, 0.0], [9.0, 9.0])],
+                                  "side string, _cell int, low array<double>, high array<double>")
+    rows = [("a", 1, 2, 4.0, [1.0, 0.5]), ("a", 2, 2, 3.9, [1.0, 0.5]), ("a", 3, 3, None, [3.0, 3.0]), ("b", 4, 1, 1.0, [0.0, 0.0])]
+    test = spark.createDataFrame(rows, "side string, test_id long, _cell int, _reach double, features array<double>")
+    found = {r["test_id"]: r["open"] for r in test.select("test_id", N._open_cells(boxes, test, ["side"]).alias("open")).collect()}
+    assert found == {1: [3], 2: [], 3: [2, 5], 4: None}
