@@ -11,6 +11,11 @@ compared:
 * it then visits only the cells whose bounding box begins within that distance,
   and a window keeps the k best of all.
 
+Grades are whole numbers, so many rows have equal features, the more the larger the
+table. Equal test rows are searched once and share the answer, and of equal training
+rows only the first k by id can be neighbours. So the search grows with the number of
+different rows.
+
 Each of the two searches is blocked: a cell's test rows and training rows are
 hashed into blocks of about ``block_rows`` rows, and one
 ``cogroup(...).applyInPandas`` call compares one pair of blocks with NumPy. So no
@@ -23,7 +28,7 @@ carry a weight (bootstrap draws): a row of weight w counts as w neighbours.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -199,14 +204,10 @@ def _blocked_search(train: DataFrame, test: DataFrame, k: int, group: list[str],
     return lists.select(*group, "test_id", F.inline(F.arrays_zip(*KERNEL_LISTS)))
 
 
-def _within_k(local: DataFrame, k: int, group: list[str]) -> DataFrame:
-    """Ranks the candidates of each test row and keeps the first k, counted by weight."""
+def _first_rows(local: DataFrame, take: int, group: list[str]) -> DataFrame:
+    """Ranks the candidates of each test row and keeps the first ``take``."""
     order = Window.partitionBy(*group, "test_id").orderBy("dkey", "neighbor_id")
-    return local.select(
-        "*",
-        F.row_number().over(order).alias("rank"),
-        F.coalesce(F.sum("weight").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-    ).where(F.col("_before") < k)
+    return local.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= take)
 
 
 class SearchTree:
@@ -227,14 +228,24 @@ class SearchTree:
 
     def cell(self, features: Column, levels: Column) -> Column:
         """The node that ``features`` reach after so many ``levels``."""
-        axis, cut = F.array(*[F.lit(int(i)) for i in self.axis]), F.array(*[F.lit(float(c)) for c in self.cut])
+        # One text each: thousands of separate literals would take long to plan.
+        axis, cut = (F.split(F.lit(",".join(map(str, values.tolist()))), ",").cast(f"array<{kind}>")
+                     for values, kind in ((self.axis, "int"), (self.cut, "double")))
         leaf = F.aggregate(F.sequence(F.lit(1), F.lit(self.levels)), F.lit(1), lambda node, _: node * 2 + (
             F.get(features, F.get(axis, node)) > F.get(cut, node)).cast("int"))
         return F.call_function("shiftright", leaf, F.lit(self.levels) - levels)
 
 
-MAX_LEVELS = 10
-TREE_SAMPLE = 20_000  # training rows that place the cuts; results don't depend on them
+MAX_LEVELS = 13
+TREE_SAMPLE = 20_000  # training rows that place the cuts, at least; exact results don't depend on them
+CELL_SAMPLE = 16  # and for every cell
+
+
+def _tree_sample(train: DataFrame, total: int, levels: int) -> np.ndarray:
+    """The features of a bounded sample of the ``total`` training rows."""
+    size = max(TREE_SAMPLE, CELL_SAMPLE << levels)
+    rows = train.select("features").sample(min(1.0, size / total), seed=1).limit(2 * size).toPandas()
+    return np.stack(rows["features"].to_numpy()) if len(rows) else np.zeros((0, 1))
 
 
 BOX_ROWS = 1024  # test rows that meet all boxes of their group at once
@@ -318,8 +329,39 @@ def knn_join(
     group = list(group)
     if "weight" not in train.columns:
         train = train.withColumn("weight", F.lit(1).cast("long"))
-    found = _pruned_search(train, test, k, group, exclude_self, block_rows)
-    return _ranked(_within_k(found, k, group), k, group)
+    return _shared_search(train, test, k, group, exclude_self,
+                          lambda rows, asked, take: _pruned_search(rows, asked, take, group, False, block_rows))
+
+
+def _shared_search(train: DataFrame, test: DataFrame, k: int, group: list[str], exclude_self: bool,
+                   search: Callable[[DataFrame, DataFrame, int], DataFrame]) -> DataFrame:
+    """The columns of ``knn_join``, from one ``search`` for all test rows that ask the same.
+
+    ``search`` gets different training and test rows and the number of neighbours to find.
+    """
+    take = k + exclude_self  # a row may find itself, and gives that neighbour up afterwards
+    # Rows are sorted by a hash first, as comparing arrays is slow.
+    kind = _columns(train, group, ["features"], ["since"])
+    equals = Window.partitionBy("_hash", *kind).orderBy("train_id")
+    train = train.withColumn("_hash", F.xxhash64(*kind)).withColumn("_copy", F.row_number().over(equals))
+    train = train.where(F.col("_copy") <= take).drop("_hash", "_copy")
+    question = _columns(test, group, ["features"], ["inv_range", "until"])
+    test = test.select(F.xxhash64(*question).alias("_hash"), *question, "test_id")
+    question = ["_hash", *question]
+    asked = materialize(test.select(*question).distinct().withColumn("test_id", F.monotonically_increasing_id()))
+    best = _first_rows(search(train, asked, take), take, group)
+    lists = best.groupBy(*group, "test_id").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "neighbor_id", "neighbor_label", "weight", "d2"))).alias("_near"))
+    # Spark takes arrays for small values and would send all answers to every task; merging has no such limit.
+    answers = asked.join(lists.hint("merge"), [*group, "test_id"]).select(*question, "_near")
+    rows = test.select(*question, "test_id").join(answers.hint("merge"), question)
+    if exclude_self:
+        rows = rows.withColumn("_near", F.filter("_near", lambda n: n["neighbor_id"] != F.col("test_id")))
+    before = F.aggregate(F.slice("_near", F.lit(1), F.col("_at")), F.lit(0).cast("long"), lambda total, n: total + n["weight"])
+    near = rows.select(*group, "test_id", "_near", F.posexplode("_near").alias("_at", "_n")).withColumn("_before", before)
+    return near.where(F.col("_before") < k).select(
+        *group, "test_id", (F.col("_at") + 1).alias("rank"), "_n.neighbor_id", "_n.neighbor_label", "_n.weight",
+        F.least(F.col("_n.weight"), F.lit(k) - F.col("_before")).cast("long").alias("votes"), F.sqrt("_n.d2").alias("distance"))
 
 
 def _pruned_search(train: DataFrame, test: DataFrame, k: int, group: list[str], exclude_self: bool, block_rows: int) -> DataFrame:
@@ -334,8 +376,7 @@ def _pruned_search(train: DataFrame, test: DataFrame, k: int, group: list[str],
     levels = min(MAX_LEVELS, math.ceil(math.log2(max(1, (largest or 0) / block_rows))))
     if levels < 2:
         return _blocked_search(train, test, k, on, exclude_self, block_rows).drop("_all")
-    rows = train.select("features").sample(min(1.0, TREE_SAMPLE / total), seed=1).limit(2 * TREE_SAMPLE).toPandas()
-    tree = SearchTree(np.stack(rows["features"].to_numpy()) if len(rows) else np.zeros((0, 1)), levels)
+    tree = SearchTree(_tree_sample(train, total, levels), levels)
     depth = F.least(F.lit(levels), F.greatest(F.lit(0), F.ceil(F.log2(F.col("_n") / block_rows)))).cast("int")
     sizes = sizes.select(*on, depth.alias("_depth"))
 
@@ -345,7 +386,7 @@ def _pruned_search(train: DataFrame, test: DataFrame, k: int, group: list[str],
     train, test = materialize(with_cells(train)), materialize(with_cells(test))
     own = materialize(_blocked_search(train, test, k, [*on, "_cell"], exclude_self, block_rows))
 
-    reach = _within_k(own, k, on).groupBy(*on, "test_id").agg(F.when(F.sum("weight") >= k, F.max("d2")).alias("_reach"))
+    reach = _first_rows(own, k, on).groupBy(*on, "test_id").agg(F.when(F.count(F.lit(1)) >= k, F.max("d2")).alias("_reach"))
     inside = test.where("_cell > 1").join(reach, [*on, "test_id"], "left")  # cell 1 is a whole group
     opened = inside.withColumn("_open", _open_cells(_boxes(train, on), test, on))
     visits = materialize(opened.select(*[c for c in test.columns if c != "_cell"], F.explode("_open").alias("_cell")))
@@ -367,13 +408,19 @@ def approx_knn_join(train: DataFrame, test: DataFrame, k: int, trees: int = 4, b
     missed only if every tree cuts between the two. Up to ``2 * block_rows`` training rows
     share one cell, and the result is exact. Columns as in ``knn_join``, without groups.
     """
-    train = materialize(train.select("train_id", "label", "features", F.lit(1).cast("long").alias("weight")))
+    train = train.select("train_id", "label", "features", F.lit(1).cast("long").alias("weight"))
+    return _shared_search(train, test.select("test_id", "features"), k, [], False,
+                          lambda rows, asked, take: _forest_search(rows, asked, take, trees, block_rows))
+
+
+def _forest_search(train: DataFrame, test: DataFrame, k: int, trees: int, block_rows: int) -> DataFrame:
+    """Candidates from each test row's own cell in every tree."""
+    train = materialize(train)
     total = train.count()
     levels = min(MAX_LEVELS, math.floor(math.log2(max(1, total / block_rows))))
     if levels < 1:
-        return knn_join(train, test, k, block_rows=block_rows)
-    rows = train.select("features").sample(min(1.0, TREE_SAMPLE / total), seed=1).limit(2 * TREE_SAMPLE).toPandas()
-    sample = np.stack(rows["features"].to_numpy())
+        return _pruned_search(train, test, k, [], False, block_rows)
+    sample = _tree_sample(train, total, levels)
     random = np.random.default_rng(0)
     turns = [np.linalg.qr(random.standard_normal((sample.shape[1],) * 2))[0] for _ in range(trees)]  # rotations
     forest = [SearchTree(sample @ turn.T, levels) for turn in turns]
@@ -383,18 +430,8 @@ def approx_knn_join(train: DataFrame, test: DataFrame, k: int, trees: int = 4, b
         cell = F.coalesce(*[F.when(F.col("_tree") == i, tree.cell(F.col("_turned"), F.lit(levels))) for i, tree in enumerate(forest)])
         return turned.withColumn("_cell", cell).drop("_turned")
 
-    found = _blocked_search(materialize(with_cells(train)), materialize(with_cells(test.select("test_id", "features"))), k, ["_tree", "_cell"], False, block_rows)
-    once = found.drop("_tree", "_cell").dropDuplicates(["test_id", "neighbor_id"])
-    return _ranked(_within_k(once, k, []), k, [])
-
-
-def _ranked(found: DataFrame, k: int, group: list[str]) -> DataFrame:
-    """The columns that a neighbour search returns."""
-    return found.select(
-        *group, "test_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "neighbor_label", "weight",
-        F.least(F.col("weight"), F.lit(k) - F.col("_before")).cast("long").alias("votes"),
-        F.sqrt("d2").alias("distance"),
-    )
+    found = _blocked_search(materialize(with_cells(train)), materialize(with_cells(test)), k, ["_tree", "_cell"], False, block_rows)
+    return found.drop("_tree", "_cell").dropDuplicates(["test_id", "neighbor_id"])
 
 
 def vote(neighbors: DataFrame, k: int, group: Sequence[str] = (), seed: int = 0,

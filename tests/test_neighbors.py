@@ -148,3 +148,19 @@ def test_boxes_within_reach_are_those_whose_nearest_point_is(spark):
     test = spark.createDataFrame(rows, "side string, test_id long, _cell int, _reach double, features array<double>")
     found = {r["test_id"]: r["open"] for r in test.select("test_id", N._open_cells(boxes, test, ["side"]).alias("open")).collect()}
     assert found == {1: [3], 2: [], 3: [2, 5], 4: None}
+
+
+@pytest.mark.parametrize("exclude_self", [False, True])
+def test_equal_rows_share_one_search(spark, monkeypatch, exclude_self):
+    rng = np.random.default_rng(5)
+    spots = rng.integers(1, 4, size=(600, 2)).tolist()  # nine different rows
+    train = [(i, 2 + 2 * (i % 2), x, 1 + i % 2) for i, x in enumerate(spots)]
+    searched = []
+    search = N._pruned_search
+    monkeypatch.setattr(N, "_pruned_search", lambda train, test, *rest: searched.append((train.count(), test.count())) or search(train, test, *rest))
+    tr, te = frames(spark, train, list(enumerate(spots)))
+    found = {}
+    for r in N.knn_join(tr, te, 5, exclude_self=exclude_self).orderBy("test_id", "rank").collect():
+        found.setdefault(r["test_id"], []).append((r["neighbor_id"], r["neighbor_label"], r["votes"]))
+    assert found == brute_force(train, list(enumerate(spots)), 5, exclude_self)
+    assert searched == [(9 * (5 + exclude_self), 9)]
