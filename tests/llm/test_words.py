@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cellvote.llm import collocations, licenses, queries, spelling
@@ -109,6 +110,23 @@ def test_collocations_without_frequent_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([(1, "one two", "en", None, None)], DOCS)).count() == 0
 
 
+def test_counts_are_handed_on_in_small_parts_and_add_up(spark):
+    rng = np.random.default_rng(3)
+    tasks = [np.unique(rng.integers(0, 1 << 32, 200_000, dtype=np.uint32) >> 8, return_counts=True) for _ in range(3)]
+    packed = [collocations._packed(numbers, n, 12) for numbers, n in tasks]
+    assert sum(b["data"].nbytes for b in packed) < 3 * sum(len(numbers) for numbers, _ in tasks)  # a row takes 8 bytes or more
+    expected = Counter()
+    for numbers, n in tasks:
+        expected.update(dict(zip(numbers.tolist(), n.tolist(), strict=True)))
+
+    def listed(part, numbers, sums):
+        return pa.RecordBatch.from_arrays([pa.array(numbers.astype(np.int64) + (part << 12)), pa.array(sums)], ["number", "n"])
+
+    rows = spark.createDataFrame(pa.Table.from_batches(packed))
+    found = collocations._summed(rows, 12, 2, listed, "number bigint, n bigint").collect()
+    assert sorted(map(tuple, found)) == sorted((number, n) for number, n in expected.items() if n >= 2)
+
+
 def test_trie_accepts_its_phrases_only():
     rng = np.random.default_rng(1)
     rows = {tuple(int(x) for x in rng.zipf(1.3, rng.integers(1, 4)) % 500) for _ in range(5000)}
