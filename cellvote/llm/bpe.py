@@ -32,9 +32,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # each chunk can be encoded (and remembered) alone. U+001C to U+001F are white space to ``re`` but not to ``regex``.
 _CHUNKS = re.compile("[^\\S\x1c-\x1f]*[\\S\x1c-\x1f]+|[^\\S\x1c-\x1f]+")
 
-# What a Python worker keeps between batches, about 50 MB each; it lives on when its task has ended.
-REMEMBERED = 250_000  # chunks
-REMEMBERED_PAIRS = 500_000
+# What a Python worker keeps between batches; it lives on when its task has ended.
+REMEMBERED = 1_000_000  # chunks and pieces, about 200 MB, and twice as many pairs of tokens
+REMEMBERED_BRIEFLY = 250_000  # in jobs that need the memory for other steps
 REMEMBERED_LENGTH = 40  # longer chunks are rare and are encoded anew
 GROUP_CHARS = 4_000_000  # texts encoded together
 
@@ -62,6 +62,7 @@ class Vocabulary:
         #: whether two tokens stay apart, by left << 32 | right
         self.pairs: dict[int, bool] = {}
         self._known: dict[str, bytes] = {}
+        self.remembered = REMEMBERED_BRIEFLY
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -128,18 +129,22 @@ class Vocabulary:
         """Token ids of each text, packed as 32-bit integers. New chunks are encoded first, all together."""
         chunks = [_CHUNKS.findall(t) for t in texts]
         distinct = set().union(*chunks)
-        if len(self._known) > REMEMBERED:  # what these texts use is likely to come again
+        if len(self._known) > self.remembered:  # what these texts use is likely to come again
             self._known = {c: self._known[c] for c in distinct if c in self._known}
         known = self._known
         new = [c for c in distinct if c not in known]
-        split = [[p.encode("utf-8", "replace") for p in self.split(c)] for c in new]
-        pieces = self._encode_pieces(set(chain.from_iterable(split)))
+        split = list(map(self.split, new))
+        # A piece is a chunk that isn't split any further: words are often known from places without a comma behind them.
+        pieces = {p: p.encode("utf-8", "replace") for p in chain.from_iterable(split) if p not in known}
+        encoded = self._encode_pieces(set(pieces.values()))
+        known.update((p, encoded[octets]) for p, octets in pieces.items())
         for chunk, parts in zip(new, split, strict=True):
-            known[chunk] = b"".join(map(pieces.__getitem__, parts))
+            if len(parts) > 1:
+                known[chunk] = b"".join(map(known.__getitem__, parts))
         ids = [b"".join(map(known.__getitem__, c)) for c in chunks]
-        for chunk in new:
+        for chunk in chain(new, pieces):
             if len(chunk) > REMEMBERED_LENGTH:
-                del known[chunk]
+                known.pop(chunk, None)
         return ids
 
     def _encode_pieces(self, pieces: set[bytes]) -> dict[bytes, bytes]:
@@ -180,7 +185,7 @@ class PrefixTable:
     def _fill(self, size: int) -> None:
         v, data, last, states = self.vocabulary, self.data, self.last, self.states
         moves, endings, pairs = v.moves.get, v.endings, v.pairs
-        if len(pairs) > REMEMBERED_PAIRS:
+        if len(pairs) > 2 * v.remembered:
             pairs.clear()
         state = states[-1] if states else 0
         for end in range(len(last), size):
@@ -247,9 +252,10 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def _token_ids(texts: pa.Array, vocabulary: str) -> pa.Array:
+def _token_ids(texts: pa.Array, vocabulary: str, remembered: int = REMEMBERED) -> pa.Array:
     pa.default_memory_pool().release_unused()  # else idle workers keep the memory of earlier batches
     v, parts, group, size = _vocabulary(vocabulary), [], [], 0
+    v.remembered = remembered
     for i, t in enumerate(texts):
         group.append(t.as_py() or "")
         size += len(group[-1])
@@ -267,7 +273,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", out: str = "tok
     ``vocabulary`` is the path of a rank file that every executor can read.
     Other columns are kept; an existing column named ``out`` is replaced. Python
     workers outlive their tasks, with the vocabulary and what they remember.
-    ``release`` frees that after each task, for jobs whose other steps need the memory.
+    ``release`` keeps less and frees it after each task, for jobs whose other steps need the memory.
     """
 
     @F.arrow_udf("array<int>")
@@ -277,7 +283,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", out: str = "tok
     @F.arrow_udf("array<int>")
     def ids_then_release(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:
-            yield _token_ids(texts, vocabulary)
+            yield _token_ids(texts, vocabulary, REMEMBERED_BRIEFLY)
         _vocabulary.cache_clear()
         pa.default_memory_pool().release_unused()
 

@@ -144,6 +144,15 @@ def test_tokens_equal_the_merge_procedure(vocabulary, reference):
         assert vocabulary.decode(ids).decode() == text
 
 
+def test_known_words_are_not_encoded_again(reference):
+    vocabulary, encoded = bpe.Vocabulary.load(bpe.default_vocabulary()), []
+    plain = vocabulary._encode_pieces
+    vocabulary._encode_pieces = lambda pieces: encoded.extend(pieces) or plain(pieces)
+    for text in ("a thonblery, word", "one thonblery; more", "no thonblery"):
+        assert vocabulary.encode(text) == reference.encode(text)
+    assert encoded.count(b" thonblery") == 1
+
+
 def test_prefix_table_appends_and_edits(vocabulary):
     rng = random.Random(2)
     word = "".join(rng.choice("etaoinshr") for _ in range(3000)).encode()
