@@ -130,6 +130,13 @@ def test_pruned_search_skips_far_cells_and_stays_exact(spark):
     assert candidates.count() < whole.count() / 2
 
 
+def test_block_counts_are_broadcast_and_not_the_rows(spark, points, capsys):
+    train, test = (side.withColumn("side", side[name] % 2) for side, name in zip(frames(spark, *points), ("train_id", "test_id"), strict=True))
+    N._blocked_search(train, test, 5, ["side"], False, 4).explain()
+    first_join = next(line for line in capsys.readouterr().out.splitlines() if "Join" in line)
+    assert "BroadcastHashJoin" in first_join and "BuildRight" in first_join
+
+
 def test_rough_distances_lose_no_neighbour():
     rng = np.random.default_rng(4)
     b = np.concatenate([rng.normal(size=(300, 3)), np.full((50, 3), 1e6), 1e6 + rng.normal(size=(50, 3)) * 1e-6])
