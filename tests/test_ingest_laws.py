@@ -45,6 +45,13 @@ def test_lines_are_not_broadcast_to_their_files(spark, data_dir, capsys):
     assert "ShuffledHashJoin" in last_join and "BuildRight" in last_join
 
 
+def test_header_cells_and_records_are_not_broadcast(spark, data_dir, capsys):
+    files = table(spark, data_dir, "source_files")
+    I.resolve_columns(files).explain()
+    I.typed_records(table(spark, data_dir, "loose_records"), files).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_table_grown_by_batches_equals_whole_ingest_and_reruns_add_nothing(spark, data_dir, tmp_path):
     whole = rows(intake.ingest_landing_files(spark, data_dir).drop("source_order"))
     dates = [r[0] for r in intake.append_new_ids(spark, data_dir).select("batch_date").distinct().orderBy("batch_date").collect()]
