@@ -92,3 +92,9 @@ def test_ablation_agrees_with_the_usual_classifier(spark, data_dir):
     points, labels = np.array([r[2] for r in train]), np.array([r[1] for r in train])
     votes = [(labels[np.argsort(np.round(((points - r[2]) ** 2).sum(axis=1), 10), kind="stable")[:3]] == 4).sum() for r in rows if not r[3]]
     assert found["mitoses"]["correct"] == sum((v >= 2) == (r[1] == 4) for v, r in zip(votes, (r for r in rows if not r[3]), strict=True))
+
+
+def test_predictions_meet_their_samples_by_merging(spark, data_dir, capsys):
+    evaluation.knn_score_intake(spark, data_dir).explain()
+    first_join = next(line for line in capsys.readouterr().out.splitlines() if "Join" in line)
+    assert "SortMergeJoin" in first_join
